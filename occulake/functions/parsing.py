@@ -66,7 +66,7 @@ def decimal_text(c) -> Column:
 def eu_date(c) -> Column:
     """'dd.MM.yyyy' to DATE."""
     c = _c(c)
-    return F.when(c.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), F.try_to_date(c, F.lit("dd.MM.yyyy")))
+    return F.when(c.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), F.try_to_date(c, "dd.MM.yyyy"))
 
 
 def eu_timestamp(date_text, time_text) -> Column:
