@@ -30,14 +30,35 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def clustered(df: DataFrame, partition_by: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Range-partition rows by (partition column, keys) before a partitioned write.
+
+    Each task then writes a few adjacent partitions instead of one file per
+    partition per task, and a very large partition still spreads over
+    several tasks because the keys split it.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, partition_by, *keys)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
-                mode: str = "overwrite") -> None:
-    w = df.write.mode(mode)
+                mode: str = "overwrite", keys: Sequence[str] = ()) -> None:
+    w = (clustered(df, partition_by, keys) if partition_by else df).write.mode(mode)
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
 
 
+def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder and
+    read it back: later branches scan the written table instead of
+    recomputing the plan, and the lineage is cut there."""
+    spark = df.sparkSession
+    path = work_dir(spark, label)
+    write_table(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str],
            partition_by: str | None = None) -> None:
     """Merge ``batch`` (one row per key) into the table at ``target``.
@@ -47,7 +68,7 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
     """
     keys = list(keys)
     if not table_exists(spark, target):
-        write_table(batch, target, partition_by, mode="overwrite")
+        write_table(batch, target, partition_by, mode="overwrite", keys=keys)
         return
     schema = batch.schema
     existing = read_table(spark, target, schema)
@@ -60,7 +81,7 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
         scope = existing
     merged = scope.join(batch_keys, keys, "left_anti").unionByName(batch)
     staging = work_dir(spark, "merge-staging")
-    write_table(merged, staging, partition_by, mode="overwrite")
+    write_table(merged, staging, partition_by, mode="overwrite", keys=keys)
     staged = read_table(spark, staging, schema)
     if partition_by:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from occulake.functions import parsing as P
 from occulake.functions import rules as R
 from occulake.functions.rounding import round_ratio
-from occulake.operators.merge import upsert
+from occulake.operators.merge import materialize, upsert
 from occulake.plans.bronze import bronze_table
-from occulake.session import AS_OF_DEFAULT, prepare, work_dir
+from occulake.session import AS_OF_DEFAULT, checkpoint_root, prepare, work_dir
 from occulake.sources.tables import read_raw_readings
 
 LOCATION_COLUMNS = [
@@ -96,11 +96,15 @@ def occupancy_facts(bronze: DataFrame, locations: DataFrame) -> DataFrame:
     The location table is small (one row per place); the join lets the
     planner and adaptive execution broadcast it once its size is known.
     """
-    loc = P.clean_name("location")
+    # Rows with the same cleaned location, time and free spaces are one fact;
+    # dedup them on those columns first (hash aggregate, map-side combine).
     b = bronze.select(
-        F.md5(loc).alias("location_key"),
+        P.clean_name("location").alias("loc"), "recorded_timestamp", "available_spaces_int"
+    ).distinct()
+    b = b.select(
+        F.md5("loc").alias("location_key"),
         F.md5(F.concat(
-            loc, F.lit("_"), F.date_format("recorded_timestamp", "yyyy-MM-dd HH:mm:ss"),
+            F.col("loc"), F.lit("_"), F.date_format("recorded_timestamp", "yyyy-MM-dd HH:mm:ss"),
             F.lit("_"), F.col("available_spaces_int").cast("string"),
         )).alias("occupancy_key"),
         "recorded_timestamp",
@@ -111,7 +115,6 @@ def occupancy_facts(bronze: DataFrame, locations: DataFrame) -> DataFrame:
         (F.col("available_spaces_int") >= 0)
         & (F.col("available_spaces_int") <= F.col("total_capacity"))
     )
-    j = j.dropDuplicates(["occupancy_key"])
     hour = F.hour("recorded_timestamp")
     occupied = F.greatest(F.lit(0), F.col("total_capacity") - F.col("available_spaces_int"))
     facts = j.select(
@@ -193,10 +196,17 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def silver_inputs(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT):
-    """Lazy bronze, locations and facts over the raw readings of ``data_dir``."""
+    """Bronze, locations and facts over the raw readings of ``data_dir``.
+
+    Bronze is written once to the shared checkpoint folder and read back, so
+    the location and fact branches scan it instead of re-running the dedup
+    shuffle; the small location table is checkpointed and reused by every
+    join. Facts stay lazy.
+    """
     prepare(spark)
-    bronze = bronze_table(read_raw_readings(spark, data_dir))
-    locations = location_entities(bronze, as_of)
+    bronze = materialize(bronze_table(read_raw_readings(spark, data_dir)), "bronze")
+    checkpoint_root(spark)
+    locations = location_entities(bronze, as_of).checkpoint(eager=True)
     facts = occupancy_facts(bronze, locations)
     return bronze, locations, facts
 
