@@ -85,7 +85,12 @@ def dashboard_metrics(facts: DataFrame, locations: DataFrame,
                       as_of: str = DASHBOARD_AS_OF) -> DataFrame:
     """Every location with its latest recent reading and system-wide KPIs."""
     as_of_ts = F.to_timestamp(F.lit(as_of))
-    recent = facts.where(F.col("recorded_timestamp") >= as_of_ts - F.expr("INTERVAL 30 MINUTES"))
+    # The last 30 minutes up to as_of: a reading after as_of is not yet known
+    # to a board shown at as_of.
+    recent = facts.where(
+        (F.col("recorded_timestamp") >= as_of_ts - F.expr("INTERVAL 30 MINUTES"))
+        & (F.col("recorded_timestamp") <= as_of_ts)
+    )
     latest = latest_per_key(
         recent.select("location_key", "recorded_timestamp", "occupancy_key", "available_spaces",
                       "occupied_spaces", "utilization_percentage"),
