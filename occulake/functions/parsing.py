@@ -28,12 +28,28 @@ def _c(c) -> Column:
 
 
 def reading_timestamp(c) -> Column:
-    """Reading time text to TIMESTAMP; only the two documented layouts parse."""
+    """Reading time text to TIMESTAMP; only the two documented layouts parse.
+
+    The shape check admits exactly those layouts; Spark's own string cast
+    (which accepts both separators) then does the fast parse and rejects
+    impossible dates.
+    """
     c = _c(c)
-    return F.when(
-        c.rlike(READING_TS_SHAPE),
-        F.try_to_timestamp(F.translate(c, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")),
+    return F.when(c.rlike(READING_TS_SHAPE), c.try_cast("timestamp"))
+
+
+def reading_minute_key(c) -> Column:
+    """'yyyyMMdd_HHmm' cut from a reading time text of a valid layout.
+
+    Equal to formatting the parsed time, without a date formatter per row;
+    null when the text is not a valid reading time.
+    """
+    c = _c(c)
+    key = F.concat(
+        F.substring(c, 1, 4), F.substring(c, 6, 2), F.substring(c, 9, 2), F.lit("_"),
+        F.substring(c, 12, 2), F.substring(c, 15, 2),
     )
+    return F.when(reading_timestamp(c).isNotNull(), key)
 
 
 def iso_t_timestamp(c) -> Column:

@@ -74,7 +74,8 @@ def typed_readings(raw: DataFrame) -> DataFrame:
         "has_valid_coordinates": F.when(
             F.col("latitude_double").isNotNull() & F.col("longitude_double").isNotNull(), 1
         ).otherwise(0),
-        "merge_key": P.merge_key("location", "recorded_timestamp"),
+        "merge_key": F.concat(F.col("location"), F.lit("_"), F.when(
+            F.col("recorded_timestamp").isNotNull(), P.reading_minute_key("timestamp"))),
     })
 
 

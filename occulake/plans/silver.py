@@ -104,7 +104,7 @@ def occupancy_facts(bronze: DataFrame, locations: DataFrame) -> DataFrame:
     b = b.select(
         F.md5("loc").alias("location_key"),
         F.md5(F.concat(
-            F.col("loc"), F.lit("_"), F.date_format("recorded_timestamp", "yyyy-MM-dd HH:mm:ss"),
+            F.col("loc"), F.lit("_"), F.col("recorded_timestamp").cast("string"),
             F.lit("_"), F.col("available_spaces_int").cast("string"),
         )).alias("occupancy_key"),
         "recorded_timestamp",
