@@ -93,8 +93,35 @@ def dedup_by_merge_key(gated: DataFrame) -> DataFrame:
 
 
 def bronze_table(raw: DataFrame) -> DataFrame:
-    """Gated, deduplicated bronze rows (lazy)."""
-    return dedup_by_merge_key(gate(typed_readings(raw))).select(*BRONZE_COLUMNS)
+    """Gated, deduplicated bronze rows (lazy).
+
+    Only what the gate and the pick need is derived before the dedup (time,
+    free spaces, merge key); the other typed twins and flags are derived from
+    the surviving rows, so the shuffle carries the raw text and two typed
+    keys instead of every derived column.
+    """
+    ts = P.reading_timestamp("timestamp")
+    keyed = raw.select(
+        *raw.columns,
+        ts.alias("recorded_timestamp"),
+        P.int_text("available_spaces").alias("available_spaces_int"),
+    ).where(
+        F.col("recorded_timestamp").isNotNull() & F.col("available_spaces_int").isNotNull()
+        & F.col("location").isNotNull()
+    ).withColumn(
+        "merge_key", F.concat(F.col("location"), F.lit("_"), P.reading_minute_key("timestamp"))
+    )
+    picked = dedup_by_merge_key(keyed)
+    lat, lon = P.decimal_text("latitude"), P.decimal_text("longitude")
+    out = picked.withColumns({
+        "recorded_date": F.to_date("recorded_timestamp"),
+        "latitude_double": lat,
+        "longitude_double": lon,
+        "has_valid_timestamp": F.lit(1),
+        "has_valid_spaces": F.lit(1),
+        "has_valid_coordinates": F.when(lat.isNotNull() & lon.isNotNull(), 1).otherwise(0),
+    })
+    return out.select(*BRONZE_COLUMNS)
 
 
 def load_bronze(spark: SparkSession, raw: DataFrame, target: str) -> None:
