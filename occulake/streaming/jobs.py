@@ -8,8 +8,9 @@ losing or repeating output:
 * plain appends use the Parquet file sink (exactly-once via its commit log);
 * running aggregates use update mode and ``foreachBatch`` with a keyed
   upsert, so replaying a micro-batch rewrites the same rows;
-* session windows, which Spark only emits in complete or append mode, use
-  complete mode and replace the result table per micro-batch.
+* sessions are folded into the session table per micro-batch (interval
+  merge of new events with the sessions they touch), since Spark's session
+  windows only emit in complete or append mode.
 
 Each ``stream_*`` function runs the query with ``availableNow`` (consume what
 is there, then stop) and returns the sink as a batch DataFrame. Calling it
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -198,30 +199,98 @@ def stream_sliding_trend(spark: SparkSession, data_dir: str, out_dir: str | None
                           "readings long, avg_free double")
 
 
-def _replace_sink(out: str) -> Callable[[DataFrame, int], None]:
+SESSION_GAP_MINUTES = 30
+SESSION_SCHEMA = T.StructType([
+    T.StructField("loc", T.StringType()), T.StructField("session_start", T.TimestampType()),
+    T.StructField("session_end", T.TimestampType()), T.StructField("readings", T.LongType()),
+    T.StructField("batch_id", T.LongType()), T.StructField("end_date", T.DateType()),
+])
+
+
+def merge_intervals(pieces: DataFrame, gap_minutes: int) -> DataFrame:
+    """Merge (loc, start, last, readings) intervals whose gap is at most ``gap``.
+
+    Sorted per location by start, a piece opens a new session when it starts
+    more than the gap after the latest end seen before it; sessions are the
+    runs between openings.
+    """
+    gap = F.make_interval(mins=F.lit(gap_minutes))
+    order = Window.partitionBy("loc").orderBy("start", "last")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    flagged = pieces.withColumn("_prev_last", F.max("last").over(before)).withColumn(
+        "_open", F.when(F.col("_prev_last").isNull() | (F.col("start") > F.col("_prev_last") + gap), 1)
+        .otherwise(0))
+    grouped = flagged.withColumn("_sid", F.sum("_open").over(upto))
+    return grouped.groupBy("loc", "_sid").agg(
+        F.min("start").alias("start"), F.max("last").alias("last"),
+        F.sum("readings").cast("long").alias("readings"),
+    ).drop("_sid")
+
+
+def session_micro_batch(out: str, gap_minutes: int = SESSION_GAP_MINUTES) -> Callable[[DataFrame, int], None]:
+    """Fold one micro-batch of events into the session table.
+
+    Only sessions of the batch's locations that end after the batch's first
+    event minus the gap (and start before its last event plus the gap) can
+    change; they are read from the partitions of their end date, merged with
+    the new events and written back to the touched end-date partitions. Rows
+    carry the id of the batch that wrote them, so a replayed batch is
+    recognised and skipped.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        exists = table_exists(spark, out)
+        current = spark.read.schema(SESSION_SCHEMA).parquet(out) if exists else None
+        if current is not None and current.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+            return
+        gap = F.make_interval(mins=F.lit(gap_minutes))
+        events = batch.groupBy("loc", F.col("recorded_timestamp").alias("start")).agg(
+            F.count(F.lit(1)).alias("readings")).withColumn("last", F.col("start"))
+        pieces = events.select("loc", "start", "last", "readings")
+        touched = None
+        if current is not None:
+            span = events.groupBy("loc").agg(F.min("start").alias("_lo"), F.max("last").alias("_hi"))
+            low_date = events.agg(F.min("start")).first()[0]
+            cur = current.where(F.col("end_date") >= F.to_date(F.lit(low_date) - gap))
+            cand = cur.join(span, "loc").where(
+                (F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi") + gap))
+            cand_pieces = cand.select("loc", F.col("session_start").alias("start"),
+                                      (F.col("session_end") - gap).alias("last"), "readings")
+            pieces = pieces.unionByName(cand_pieces)
+            touched = cand.select("end_date")
+            keep = cur.join(cand.select("loc", "session_start"), ["loc", "session_start"], "left_anti")
+        merged = merge_intervals(pieces, gap_minutes).select(
+            "loc", F.col("start").alias("session_start"), (F.col("last") + gap).alias("session_end"),
+            "readings", F.lit(batch_id).cast("long").alias("batch_id"),
+            F.to_date(F.col("last") + gap).alias("end_date"))
+        if touched is None:
+            rows = merged
+        else:
+            dates = touched.unionByName(merged.select("end_date")).distinct()
+            rows = keep.join(dates, "end_date", "left_semi").unionByName(merged.select(*keep.columns))
         staging = work_dir(spark, "session-staging")
-        batch.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(out)
+        rows.write.mode("overwrite").partitionBy("end_date").parquet(staging)
+        (spark.read.schema(SESSION_SCHEMA).parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("end_date").parquet(out))
     return write
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              checkpoint: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reporting sessions per location: gaps over 30 minutes split sessions."""
+    """Reporting sessions per location: gaps over 30 minutes split sessions.
+
+    The session table is the state: each micro-batch folds its events into
+    the sessions they touch (see ``session_micro_batch``), so state does not
+    grow with closed sessions held in memory and replays are idempotent.
+    """
     out, ckpt = _paths(spark, "stream_sessions", out_dir, checkpoint)
     rows = gated_stream(reading_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
-    agg = rows.where(F.col("loc") != "").withWatermark("recorded_timestamp", WATERMARK).groupBy(
-        "loc", F.session_window("recorded_timestamp", "30 minutes")
-    ).agg(F.count(F.lit(1)).alias("readings")).select(
-        "loc", F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"), "readings")
-    _run(agg.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
-         .foreachBatch(_replace_sink(out)))
-    return _read_or_empty(spark, out, "loc string, session_start timestamp, session_end timestamp, "
-                          "readings long")
+    events = rows.where(F.col("loc") != "").select("loc", "recorded_timestamp")
+    _run(events.writeStream.option("checkpointLocation", ckpt).foreachBatch(session_micro_batch(out)))
+    return _read_or_empty(spark, out, SESSION_SCHEMA.simpleString()).select(
+        "loc", "session_start", "session_end", "readings")
 
 
 LATEST_COLUMNS = ["loc", "recorded_timestamp", "available_spaces_int", "ingestion_timestamp"]

@@ -87,7 +87,7 @@ def test_tumbling_windows_equal_batch(spark, feed, tmp_path, gated):
 
 
 def test_sessions_match_brute_force(spark, feed, tmp_path, gated):
-    got = _run_twice(feed, tmp_path, lambda **k: J.stream_activity_sessions(spark, **k))
+    got = _run_twice(feed, tmp_path, lambda **k: J.stream_activity_sessions(spark, max_files_per_trigger=1, **k))
     events = {}
     for r in gated.where(F.col("loc") != "").select("loc", "recorded_timestamp").collect():
         events.setdefault(r[0], []).append(r[1])
