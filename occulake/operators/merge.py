@@ -31,14 +31,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def clustered(df: DataFrame, partition_by: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Range-partition rows by (partition column, keys) before a partitioned write.
+    """Rebalance rows by the partition column before a partitioned write.
 
-    Each task then writes a few adjacent partitions instead of one file per
-    partition per task, and a very large partition still spreads over
-    several tasks because the keys split it.
+    Adaptive execution hash-partitions by the column, splits a partition
+    that is too large into several tasks and coalesces small ones, so each
+    task writes few partition folders (not one file per partition per task)
+    and a very large date still spreads over tasks. No sampling pass over
+    the input is needed, unlike range partitioning.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, partition_by, *keys)
+    return df.hint("rebalance", partition_by)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
