@@ -61,11 +61,16 @@ def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> D
 
 
 def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str],
-           partition_by: str | None = None) -> None:
+           partition_by: str | None = None, keys_can_move: bool = False) -> None:
     """Merge ``batch`` (one row per key) into the table at ``target``.
 
     Matched rows are replaced by the batch row, new keys are inserted, other
-    rows stay. With ``partition_by`` only touched partitions are rewritten.
+    rows stay. With ``partition_by`` only touched partitions are read and
+    rewritten: the semi-join on the partition column lets dynamic partition
+    pruning skip the others. When a key's partition can change between
+    loads (``keys_can_move``), the target is also searched for the batch's
+    keys so their old rows are removed; tables whose key fixes the partition
+    (a reading key embeds its date) skip that full search.
     """
     keys = list(keys)
     if not table_exists(spark, target):
@@ -75,9 +80,10 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
     existing = read_table(spark, target, schema)
     batch_keys = batch.select(*keys)
     if partition_by:
-        moved_from = existing.join(batch_keys, keys, "left_semi").select(partition_by)
-        touched = batch.select(partition_by).unionByName(moved_from).distinct()
-        scope = existing.join(touched, partition_by, "left_semi")
+        touched = batch.select(partition_by)
+        if keys_can_move:
+            touched = touched.unionByName(existing.join(batch_keys, keys, "left_semi").select(partition_by))
+        scope = existing.join(touched.distinct(), partition_by, "left_semi")
     else:
         scope = existing
     merged = scope.join(batch_keys, keys, "left_anti").unionByName(batch)

@@ -71,7 +71,10 @@ def _append_parquet(df: DataFrame, out: str, checkpoint: str, partition_by: str
 
 def _upsert_sink(out: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, out, batch, keys)
+        # The micro-batch is read several times by the merge: keep it once.
+        kept = batch.persist()
+        upsert(batch.sparkSession, out, kept, keys)
+        kept.unpersist()
     return write
 
 
@@ -349,13 +352,18 @@ def merge_micro_batch(target: str) -> Callable[[DataFrame, int], None]:
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*MERGE_STORE)
+        base = batch.select(*MERGE_STORE).persist()
+        rows = base
         if table_exists(spark, target):
-            current = spark.read.parquet(target).select(*MERGE_STORE).join(
-                rows.select("merge_key").distinct(), "merge_key", "left_semi")
+            # Only the batch's reading dates can hold its keys (the key embeds
+            # the date): the semi-join on the partition column prunes the rest.
+            current = (spark.read.parquet(target).select(*MERGE_STORE)
+                       .join(rows.select("recorded_date").distinct(), "recorded_date", "left_semi")
+                       .join(rows.select("merge_key").distinct(), "merge_key", "left_semi"))
             rows = rows.unionByName(current)
         winners = latest_per_key(rows, ["merge_key"], B.DEDUP_ORDER).select(*MERGE_STORE)
         upsert(spark, target, winners, ["merge_key"], partition_by="recorded_date")
+        base.unpersist()
     return write
 
 

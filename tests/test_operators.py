@@ -63,8 +63,8 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark):
 def test_upsert_moves_key_out_of_old_partition(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="occulake-test-"), "t")
     upsert(spark, target, spark.createDataFrame([("k1", "d1", 1), ("k2", "d1", 2)], "k string, d string, v int"),
-           ["k"], partition_by="d")
+           ["k"], partition_by="d", keys_can_move=True)
     upsert(spark, target, spark.createDataFrame([("k1", "d2", 9)], "k string, d string, v int"), ["k"],
-           partition_by="d")
+           partition_by="d", keys_can_move=True)
     got = sorted((r["k"], r["d"], r["v"]) for r in spark.read.parquet(target).collect())
     assert got == [("k1", "d2", 9), ("k2", "d1", 2)]
