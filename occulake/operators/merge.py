@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from occulake.session import work_dir
@@ -65,9 +66,8 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
     """Merge ``batch`` (one row per key) into the table at ``target``.
 
     Matched rows are replaced by the batch row, new keys are inserted, other
-    rows stay. With ``partition_by`` only touched partitions are read and
-    rewritten: the semi-join on the partition column lets dynamic partition
-    pruning skip the others. When a key's partition can change between
+    rows stay. With ``partition_by`` only touched partitions are read (the
+    scan is pruned to their folders) and rewritten. When a key's partition can change between
     loads (``keys_can_move``), the target is also searched for the batch's
     keys so their old rows are removed; tables whose key fixes the partition
     (a reading key embeds its date) skip that full search.
@@ -83,7 +83,10 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
         touched = batch.select(partition_by)
         if keys_can_move:
             touched = touched.unionByName(existing.join(batch_keys, keys, "left_semi").select(partition_by))
-        scope = existing.join(touched.distinct(), partition_by, "left_semi")
+        # One value per touched partition (bounded by the partition count):
+        # filtering on them prunes the scan to those partition folders.
+        values = [r[0] for r in touched.distinct().collect()]
+        scope = existing.where(F.col(partition_by).isin(values))
     else:
         scope = existing
     merged = scope.join(batch_keys, keys, "left_anti").unionByName(batch)

@@ -356,9 +356,10 @@ def merge_micro_batch(target: str) -> Callable[[DataFrame, int], None]:
         rows = base
         if table_exists(spark, target):
             # Only the batch's reading dates can hold its keys (the key embeds
-            # the date): the semi-join on the partition column prunes the rest.
+            # the date): filtering on them prunes the scan to those folders.
+            dates = [r[0] for r in rows.select("recorded_date").distinct().collect()]
             current = (spark.read.parquet(target).select(*MERGE_STORE)
-                       .join(rows.select("recorded_date").distinct(), "recorded_date", "left_semi")
+                       .where(F.col("recorded_date").isin(dates))
                        .join(rows.select("merge_key").distinct(), "merge_key", "left_semi"))
             rows = rows.unionByName(current)
         winners = latest_per_key(rows, ["merge_key"], B.DEDUP_ORDER).select(*MERGE_STORE)
