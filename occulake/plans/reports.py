@@ -181,29 +181,26 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
     exact_copies counts rows beyond the first of each identical raw row;
     redelivered counts readings (location, time) landed by more than one run;
     conflicting counts readings landed with more than one free-space value.
+    Identical rows are grouped first, so exact copies collapse on the map
+    side before any reading-level roll-up.
     """
     g = B.gate(B.typed_readings(raw)).withColumn("loc", P.clean_name("location"))
-    per_reading = g.groupBy("loc", "recorded_timestamp").agg(
-        F.count(F.lit(1)).alias("_rows"),
+    raw_cols = list(raw.columns)
+    same_rows = g.groupBy("loc", "recorded_timestamp", *raw_cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_reading = same_rows.groupBy("loc", "recorded_timestamp").agg(
+        F.sum("_n").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct_rows"),
         F.count_distinct("pipeline_run_id").alias("_runs"),
-        F.count_distinct("available_spaces_int").alias("_values"),
+        F.count_distinct(P.int_text("available_spaces")).alias("_values"),
     )
     per_loc = per_reading.groupBy("loc").agg(
         F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("readings"),
+        (F.sum("_rows") - F.sum("_distinct_rows")).alias("exact_copies"),
         F.count_if(F.col("_runs") > 1).alias("redelivered"),
         F.count_if(F.col("_values") > 1).alias("conflicting"),
     )
-    raw_cols = [c for c in raw.columns]
-    distinct_rows = (
-        g.select("loc", *raw_cols).distinct().groupBy("loc").agg(F.count(F.lit(1)).alias("_distinct"))
-    )
-    out = per_loc.join(distinct_rows, "loc")
-    return out.select(
-        "loc", "rows", "readings",
-        (F.col("rows") - F.col("_distinct")).alias("exact_copies"),
-        "redelivered", "conflicting",
-    )
+    return per_loc.select("loc", "rows", "readings", "exact_copies", "redelivered", "conflicting")
 
 
 # --- entry points ------------------------------------------------------------

@@ -123,3 +123,18 @@ def test_medallion_refresh_resumes(spark, tiny, tmp_path):
     second = {r["table_name"]: r["rows"] for r in refresh(spark, tiny, root).collect()}
     assert first == second
     assert dt  # calendar module used by other tests
+
+
+def test_approx_daily_locations_within_five_percent(spark, sf001):
+    from occulake.plans import reports as RP
+    from occulake.sources.tables import read_raw_readings
+    bronze = B.bronze_table(read_raw_readings(spark, sf001))
+    approx = {r["recorded_date"]: (r["readings"], r["approx_locations"])
+              for r in RP.approx_daily_locations(bronze).collect()}
+    exact = {r["recorded_date"]: (r["readings"], r["n"]) for r in bronze.groupBy("recorded_date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct(F.lower(F.trim("location"))).alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    for day, (readings, n) in exact.items():
+        assert approx[day][0] == readings
+        assert abs(approx[day][1] - n) <= 0.05 * n
