@@ -50,3 +50,30 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Mapping[str, Co
         out = out.withColumn(position, F.col("_pos") + F.col("_pos_off"))
     drop = ["_part", "_pos", "_pos_off", *values, *[f"{k}_off" for k in values]]
     return out.drop(*drop)
+
+
+def prefix_max(df: DataFrame, order: Sequence[Column], value: Column, out: str,
+               num_partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = maximum of ``value`` over all rows strictly before each row.
+
+    Distributed like ``running_totals``: a local exclusive maximum per range
+    partition, combined with the maximum of all earlier partitions (one small
+    row per partition). Null for the first row.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.withColumn("_v", value)
+        .repartitionByRange(n, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    before_in_part = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max("_v").over(before_in_part))
+    per_part = ranged.groupBy("_part").agg(F.max("_v").alias("_pmax"))
+    # One row per partition: this window is bounded by the partition count.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_part", F.max("_pmax").over(earlier).alias("_offset"))
+    joined = local.join(F.broadcast(offsets), "_part")
+    return joined.withColumn(out, F.greatest("_local", "_offset")).drop("_v", "_part", "_local", "_offset")

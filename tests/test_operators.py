@@ -68,3 +68,15 @@ def test_upsert_moves_key_out_of_old_partition(spark):
            partition_by="d", keys_can_move=True)
     got = sorted((r["k"], r["d"], r["v"]) for r in spark.read.parquet(target).collect())
     assert got == [("k1", "d2", 9), ("k2", "d1", 2)]
+
+
+def test_prefix_max_is_exclusive(spark):
+    from occulake.operators.prefix import prefix_max
+    rows = [(i, (i * 37) % 11 if i % 5 else None) for i in range(120)]
+    df = spark.createDataFrame(rows, "t int, v int").repartition(3)
+    got = {r["t"]: r["m"] for r in prefix_max(df, [F.col("t").asc()], F.col("v"), "m", num_partitions=4).collect()}
+    best = None
+    for t, v in rows:
+        assert got[t] == best
+        if v is not None:
+            best = v if best is None else max(best, v)
