@@ -58,7 +58,9 @@ def staging_base(raw: DataFrame) -> DataFrame:
         cap.alias("total_capacity"),
     )
     spaces = F.col("_spaces")
-    occ = F.when(spaces.isNotNull(), F.greatest(F.lit(0), F.col("total_capacity") - spaces))
+    # BIGINT arithmetic, then back to INT where the value fits.
+    occ_long = F.greatest(F.lit(0), F.col("total_capacity").cast("long") - spaces.cast("long"))
+    occ = F.when(spaces.isNotNull(), occ_long.try_cast("int"))
     hour = F.hour("recorded_at")
     df = df.withColumns({
         "recorded_date": F.to_date("recorded_at"),

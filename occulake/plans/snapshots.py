@@ -35,11 +35,12 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_view(snap: DataFrame) -> DataFrame:
     """Occupied spaces, share free, validity, coordinates and status per row."""
-    a, t = F.col("available_spaces"), F.col("total_spaces")
+    # BIGINT arithmetic: feed values are not promised to be small.
+    a, t = F.col("available_spaces").cast("long"), F.col("total_spaces").cast("long")
     parts = F.split(F.col("location"), ",")
     return snap.select(
         "parking_house_name", "pipeline_run_id", "available_spaces", "total_spaces",
-        (t - a).alias("occupied_spaces"),
+        (t - a).try_cast("int").alias("occupied_spaces"),
         F.when(t > 0, a * 100.0 / t).otherwise(F.lit(0.0)).alias("occupancy_percentage"),
         F.when((a >= 0) & (t > 0) & (a <= t), "valid").otherwise("invalid").alias("data_quality_status"),
         F.trim(F.try_element_at(parts, F.lit(1))).alias("latitude"),
