@@ -92,7 +92,8 @@ def changes(snap: DataFrame) -> DataFrame:
         "pipeline_run_id", "previous_run_id", "parking_house_name", "change_type",
         "current_spaces", "previous_spaces",
         F.when(F.col("change_type") == "changed",
-               F.col("current_spaces") - F.col("previous_spaces")).alias("change"),
+               (F.col("current_spaces").cast("long") - F.col("previous_spaces").cast("long"))
+               .try_cast("int")).alias("change"),
     )
 
 
