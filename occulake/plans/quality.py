@@ -37,29 +37,30 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 # --- completeness -------------------------------------------------------------------
 
 def completeness(name: str, df: DataFrame) -> DataFrame:
-    """Null count and completeness per column, plus the table's mean row '*'."""
+    """Null count and completeness per column, plus the table's mean row '*'.
+
+    One aggregate over the table gives every column's non-null count; the
+    per-column rows and the mean row are all cut from that single row.
+    """
     cols = df.columns
     wide = df.agg(F.count(F.lit(1)).alias("_rows"),
                   *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)])
     rows = F.col("_rows")
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), (rows - F.col(f"_nn{i}")).alias("null_count"))
-        for i, c in enumerate(cols)
-    ])
+    nulls = [rows - F.col(f"_nn{i}") for i in range(len(cols))]
+    total_nulls = sum(nulls[1:], nulls[0])
+    entries = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), n.alias("null_count"),
+                   (1.0 - F.try_divide(n, rows)).alias("_c")) for c, n in zip(cols, nulls)],
+        # Mean of the column completeness values: 1 - all nulls / (rows * columns).
+        F.struct(F.lit("*").alias("column_name"), total_nulls.alias("null_count"),
+                 (1.0 - F.try_divide(total_nulls, rows * len(cols))).alias("_c")),
+    )
     long = wide.select(F.lit(name).alias("table_name"), F.explode(entries).alias("e"), "_rows")
-    per_col = long.select(
+    out = long.select(
         "table_name", "e.column_name", "e.null_count", F.col("_rows").alias("rows"),
-        F.when(F.col("_rows") == 0, F.lit(1.0))
-        .otherwise(1.0 - F.col("e.null_count") / F.col("_rows")).alias("completeness"),
+        F.when(F.col("_rows") == 0, F.lit(1.0)).otherwise(F.col("e._c")).alias("completeness"),
     )
-    per_col = per_col.withColumn("passed", F.col("completeness") >= PASS_COMPLETENESS)
-    table_row = per_col.groupBy("table_name").agg(
-        F.lit("*").alias("column_name"),
-        F.sum("null_count").alias("null_count"),
-        F.max("rows").alias("rows"),
-        F.avg("completeness").alias("completeness"),
-    ).withColumn("passed", F.col("completeness") >= PASS_COMPLETENESS)
-    return per_col.unionByName(table_row)
+    return out.withColumn("passed", F.col("completeness") >= PASS_COMPLETENESS)
 
 
 def completeness_all(tables: dict[str, DataFrame]) -> DataFrame:
