@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from occulake.functions import parsing as P
@@ -104,16 +104,20 @@ def freshness_score(h: Column) -> Column:
     )
 
 
+def _freshness_of(newest: Column, as_of: str) -> tuple[Column, Column, Column]:
+    """(hours_old, score, status) from the newest record time."""
+    h = (F.unix_micros(F.to_timestamp(F.lit(as_of))) - F.unix_micros(newest)) / 3.6e9
+    score = F.when(newest.isNull(), F.lit(0.5)).otherwise(F.round(freshness_score(h), 3))
+    status = F.when(newest.isNull(), "unknown").when(h <= PASS_FRESH_HOURS, "pass").otherwise("fail")
+    return F.round(h, 1), score, status
+
+
 def freshness(name: str, df: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     newest = df.agg(F.max(newest_time(name, df)).alias("newest_at"))
-    h = (F.unix_micros(F.to_timestamp(F.lit(as_of))) - F.unix_micros("newest_at")) / 3.6e9
+    hours, score, status = _freshness_of(F.col("newest_at"), as_of)
     return newest.select(
-        F.lit(name).alias("table_name"), "newest_at",
-        F.round(h, 1).alias("hours_old"),
-        F.when(F.col("newest_at").isNull(), F.lit(0.5)).otherwise(F.round(freshness_score(h), 3))
-        .alias("score"),
-        F.when(F.col("newest_at").isNull(), "unknown")
-        .when(h <= PASS_FRESH_HOURS, "pass").otherwise("fail").alias("status"),
+        F.lit(name).alias("table_name"), "newest_at", hours.alias("hours_old"),
+        score.alias("score"), status.alias("status"),
     )
 
 
@@ -145,15 +149,19 @@ def uniqueness(name: str, df: DataFrame) -> DataFrame:
             F.lit(0.5).alias("score"), F.lit("unknown").alias("status"),
         )
     agg = df.agg(F.count_distinct(F.col(key)).alias("distinct_values"), F.count(F.lit(1)).alias("rows"))
-    score = F.when(F.col("rows") == 0, F.lit(1.0)).otherwise(
-        round_ratio(F.col("distinct_values"), F.col("rows"), 3))
+    score, status = _uniqueness_of(F.col("distinct_values"), F.col("rows"))
     return agg.select(
         F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "distinct_values", "rows",
-        score.alias("score"),
-        F.when(score >= PASS_UNIQUENESS, "pass").otherwise("fail").alias("status"),
+        score.alias("score"), status.alias("status"),
     )
 
 
+def _uniqueness_of(distinct: Column, rows: Column) -> tuple[Column, Column]:
+    """(score, status) from distinct key values and rows."""
+    score = F.when(rows == 0, F.lit(1.0)).otherwise(round_ratio(distinct, rows, 3))
+    return score, F.when(score >= PASS_UNIQUENESS, "pass").otherwise("fail")
+
+
 def uniqueness_all(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([uniqueness(n, df) for n, df in tables.items()])
 
@@ -164,24 +172,48 @@ def dq_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- scores and alerts ---------------------------------------------------------------
 
+def table_measures(name: str, df: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Completeness, freshness and uniqueness of one table from a single scan."""
+    cols = df.columns
+    key = key_column(df)
+    aggs = [F.count(F.lit(1)).alias("rows"),
+            *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)],
+            F.max(newest_time(name, df)).alias("_newest")]
+    if key is not None:
+        aggs.append(F.count_distinct(F.col(key)).alias("_distinct"))
+    wide = df.agg(*aggs)
+    rows = F.col("rows")
+    nulls = [rows - F.col(f"_nn{i}") for i in range(len(cols))]
+    total_nulls = sum(nulls[1:], nulls[0])
+    comp = F.when(rows == 0, F.lit(1.0)).otherwise(
+        1.0 - F.try_divide(total_nulls, rows * len(cols)))
+    _, fresh, fresh_status = _freshness_of(F.col("_newest"), as_of)
+    if key is None:
+        uniq, uniq_status = F.lit(0.5), F.lit("unknown")
+    else:
+        uniq, uniq_status = _uniqueness_of(F.col("_distinct"), rows)
+    return wide.select(
+        F.lit(name).alias("table_name"), comp.alias("completeness"), "rows",
+        (comp >= PASS_COMPLETENESS).alias("_comp_pass"),
+        fresh.alias("freshness"), fresh_status.alias("_fresh_status"),
+        uniq.alias("uniqueness"), uniq_status.alias("_uniq_status"),
+    )
+
+
 def table_scores(tables: dict[str, DataFrame], as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Overall score and grade per table; schema score over tables with rows.
 
-    Validity and consistency need columns (timestamp, parking_zone and
-    occupancy_rate together) that no input table has, so they are skipped.
+    Each table is scanned once for all three measures. Validity and
+    consistency need columns (timestamp, parking_zone and occupancy_rate
+    together) that no input table has, so they are skipped.
     """
-    comp = completeness_all(tables).where(F.col("column_name") == "*").select(
-        "table_name", "completeness", "rows", F.col("passed").alias("_comp_pass"))
-    fresh = freshness_all(tables, as_of).select(
-        "table_name", F.col("score").alias("freshness"), F.col("status").alias("_fresh_status"))
-    uniq = uniqueness_all(tables).select(
-        "table_name", F.col("score").alias("uniqueness"), F.col("status").alias("_uniq_status"))
-    j = comp.join(fresh, "table_name").join(uniq, "table_name")
+    j = _union([table_measures(n, df, as_of) for n, df in tables.items()])
     j = j.withColumn("overall_score",
                      (F.col("completeness") + F.col("freshness") + F.col("uniqueness")) / 3)
-    schema = j.agg(F.avg(F.when(F.col("rows") > 0, F.col("overall_score"))).alias("schema_score"))
-    # ``schema`` is a single row.
-    j = j.withColumn("_one", F.lit(1)).join(F.broadcast(schema.withColumn("_one", F.lit(1))), "_one")
+    # One row per input table: a window over the whole frame is bounded by
+    # the table count and keeps the per-table scans single.
+    j = j.withColumn("schema_score", F.avg(F.when(F.col("rows") > 0, F.col("overall_score")))
+                     .over(Window.partitionBy()))
     return j.select(
         "table_name", "completeness", "freshness", "uniqueness", "overall_score",
         R.ladder("overall_score", R.TABLE_GRADE, R.TABLE_GRADE_DEFAULT).alias("grade"),

@@ -22,3 +22,9 @@ def test_daily_metrics_reads_only_needed_columns(spark, tiny):
         assert unused not in schema, unused
     for used in ("location", "available_spaces", "timestamp"):
         assert used in schema, used
+
+
+def test_table_scores_scan_each_table_once(spark, tiny):
+    plan = _plan(Q.dq_table_scores(spark, tiny))
+    for name in INPUT_TABLES:
+        assert plan.count(f"{name}.parquet") == 1, name
