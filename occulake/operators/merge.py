@@ -4,19 +4,22 @@ Plain Parquet tables have no MERGE. An upsert here reads only the target
 partitions the batch touches (its own partitions, plus the old partition of
 any key that moves), drops the target rows whose key is in the batch, adds the
 batch rows, stages the result in a new folder and then overwrites exactly
-those partitions with dynamic partition overwrite. The same path is never read
-and overwritten in one job, so a failed job leaves the target as it was, and
-re-running a batch rewrites the same rows (idempotent).
+those partitions with dynamic partition overwrite. Tables without partitions,
+and whole tables, are written beside the old one and swapped in by name when
+complete. A failed write so leaves the target as it was, and re-running a batch
+rewrites the same rows (idempotent).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from occulake.operators.latest import latest_per_key
 from occulake.session import work_dir
 
 
@@ -27,6 +30,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of a partition column, from the folder names (no data read)."""
     jvm = spark._jvm
@@ -59,10 +68,38 @@ def clustered(df: DataFrame, partition_by: str, keys: Sequence[str] = ()) -> Dat
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 mode: str = "overwrite", keys: Sequence[str] = ()) -> None:
-    w = (clustered(df, partition_by, keys) if partition_by else df).write.mode(mode)
+    """Write a table. Overwriting swaps: the old table stays in place until the
+    new one is complete, and is kept beside it under its own name."""
+    swap = mode == "overwrite" and table_exists(df.sparkSession, path)
+    version = uuid.uuid4().hex[:12]
+    w = (clustered(df, partition_by, keys) if partition_by else df).write.mode("append" if swap else mode)
     if partition_by:
         w = w.partitionBy(partition_by)
-    w.parquet(path)
+    w.parquet(f"{path}.new-{version}" if swap else path)
+    if swap:
+        _rename(df.sparkSession, path, f"{path}.replaced-{version}")
+        _rename(df.sparkSession, f"{path}.new-{version}", path)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    if not old.getFileSystem(spark._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"{source} cannot be renamed to {target}")
+
+
+def overwrite_partitions(spark: SparkSession, staging: str, schema: T.StructType, target: str,
+                         partition_by: str, touched: Iterable) -> None:
+    """Replace the ``touched`` partitions of ``target`` by those of ``staging``.
+
+    A touched partition that has no rows left is overwritten with none: dynamic
+    overwrite alone would leave its old rows in place.
+    """
+    (read_table(spark, staging, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(target))
+    vacated = {str(v) for v in touched} & set(partition_values(spark, target, partition_by))
+    empty = spark.createDataFrame([], T.StructType([f for f in schema if f.name != partition_by]))
+    for value in vacated - set(partition_values(spark, staging, partition_by)):
+        empty.write.mode("overwrite").parquet(f"{target}/{partition_by}={value}")
 
 
 def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
@@ -76,11 +113,13 @@ def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> D
 
 
 def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str],
-           partition_by: str | None = None, keys_can_move: bool = False) -> None:
+           partition_by: str | None = None, keys_can_move: bool = False,
+           order: Sequence[str] = ()) -> None:
     """Merge ``batch`` (one row per key) into the table at ``target``.
 
     Matched rows are replaced by the batch row, new keys are inserted, other
-    rows stay. With ``partition_by`` only touched partitions are read (the
+    rows stay. With ``order``, the row greatest in these columns wins instead, so
+    that batches may arrive in any order. With ``partition_by`` only touched partitions are read (the
     scan is pruned to their folders) and rewritten. When a key's partition can change between
     loads (``keys_can_move``), the target is also searched for the batch's
     keys so their old rows are removed; tables whose key fixes the partition
@@ -92,7 +131,9 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
         return
     schema = batch.schema
     existing = read_table(spark, target, schema)
-    batch_keys = batch.select(*keys)
+    batch = materialize(batch, "merge-batch")
+    batch_keys = batch.select(*keys).distinct()
+    values = []
     if partition_by:
         touched = batch.select(partition_by)
         if keys_can_move:
@@ -103,15 +144,15 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
         scope = existing.where(F.col(partition_by).isin(values))
     else:
         scope = existing
+    if order:
+        batch = latest_per_key(scope.join(batch_keys, keys, "left_semi").unionByName(batch), keys, order)
     merged = scope.join(batch_keys, keys, "left_anti").unionByName(batch)
-    staging = work_dir(spark, "merge-staging")
-    write_table(merged, staging, partition_by, mode="overwrite", keys=keys)
-    staged = read_table(spark, staging, schema)
     if partition_by:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).parquet(target))
+        staging = work_dir(spark, "merge-staging")
+        write_table(merged, staging, partition_by, keys=keys)
+        overwrite_partitions(spark, staging, schema, target, partition_by, values)
     else:
-        staged.write.mode("overwrite").parquet(target)
+        write_table(merged, target)
 
 
 def append(df: DataFrame, target: str, partition_by: str | None = None) -> None:

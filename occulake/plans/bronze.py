@@ -128,10 +128,12 @@ def load_bronze(spark: SparkSession, raw: DataFrame, target: str) -> None:
     """Upsert the bronze rows of ``raw`` into ``target`` by merge key.
 
     Partitioned by reading date; only the dates present in ``raw`` are
-    rewritten, and loading the same input again leaves the table unchanged.
+    rewritten. New and stored rows of a key compete by the same order as rows of
+    one load, so landings may be loaded in any order and more than once.
     """
-    batch = bronze_table(raw).select(*[f.name for f in BRONZE_SCHEMA.fields])
-    upsert(spark, target, batch, ["merge_key"], partition_by="recorded_date")
+    columns = [f.name for f in BRONZE_SCHEMA.fields]
+    upsert(spark, target, bronze_table(raw).select(*columns), ["merge_key"], partition_by="recorded_date",
+           order=[c for c in DEDUP_ORDER if c in columns])
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

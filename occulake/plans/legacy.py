@@ -402,6 +402,19 @@ def legacy_staging_readings(spark: SparkSession, data_dir: str, target: str | No
     return spark.read.parquet(target).select(*STAGING_COLUMNS)
 
 
+def count_and_show(staged: DataFrame) -> DataFrame:
+    """Every record's location and free spaces by record id, with the number of
+    records on each row."""
+    total = staged.agg(F.count(F.lit(1)).alias("total_records"))
+    return (staged.select("parking_record_id", "parking_location", "available_spaces")
+            .join(F.broadcast(total)).orderBy("parking_record_id"))
+
+
+def canned_count_show(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer to the dashboard's fixed questions "how many" and "show me"."""
+    return count_and_show(legacy_staging_readings(spark, data_dir))
+
+
 def _staging_unnumbered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging columns without the id, for jobs that do not use it."""
     base = staging_base(_raw(spark, data_dir)).withColumn("parking_record_id", F.lit(None).cast("long"))

@@ -18,7 +18,7 @@ from occulake.functions.rounding import round_ratio
 from occulake.plans import gold as G
 from occulake.plans.silver import silver_inputs
 from occulake.session import AS_OF_DEFAULT, prepare
-from occulake.sources.tables import INPUT_TABLES, read_table
+from occulake.sources.tables import INPUT_TABLES, read_as_landed, read_table
 
 PASS_COMPLETENESS = 0.95
 PASS_UNIQUENESS = 0.99
@@ -31,7 +31,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     prepare(spark)
-    return {name: read_table(spark, data_dir, name) for name in INPUT_TABLES}
+    return {name: read_as_landed(spark, data_dir, name) for name in INPUT_TABLES}
 
 
 # --- completeness -------------------------------------------------------------------
@@ -279,7 +279,7 @@ def feed_shape(name: str, df: DataFrame) -> DataFrame:
 
 def dq_feed_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return _union([feed_shape(n, read_table(spark, data_dir, n)) for n in ("landed_feed", "raw_readings")])
+    return _union([feed_shape(n, read_as_landed(spark, data_dir, n)) for n in ("landed_feed", "raw_readings")])
 
 
 def source_freshness(name: str, df: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:

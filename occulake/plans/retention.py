@@ -86,10 +86,7 @@ def apply_retention(spark: SparkSession, files_path: str, policies: DataFrame, a
         .cast("long").alias("space_freed_bytes"),
     ).first()
     if not dry_run:
-        remaining = files.join(expired, "file_path", "left_anti")
-        staging = work_dir(spark, "stored-files-staging")
-        write_table(remaining, staging)
-        spark.read.schema(STORED_FILES).parquet(staging).write.mode("overwrite").parquet(files_path)
+        write_table(files.join(expired, "file_path", "left_anti"), files_path)
         audit = spark.read.schema(CLEANUP_AUDIT).parquet(audit_path)
         next_id = (audit.agg(F.max("id")).first()[0] or 0) + 1
         row = spark.createDataFrame(

@@ -101,17 +101,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A feed landed as a few large unsplittable files would otherwise parse and
-    pre-aggregate in a handful of tasks. A scan over many files already has
-    enough partitions and is returned unchanged (no extra shuffle).
-    """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+def read_raw_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed readings."""
+    return read_table(spark, base_dir, "raw_readings")
 
 
-def read_raw_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed readings, spread over the cluster before heavy parsing."""
-    return spread(read_table(spark, base_dir, "raw_readings"))
+def read_as_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One landed table with the columns that its files really have, for jobs
+    that judge the table itself."""
+    return spark.read.parquet(table_path(base_dir, name))

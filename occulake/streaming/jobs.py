@@ -27,10 +27,10 @@ from pyspark.sql import types as T
 
 from occulake.functions import parsing as P
 from occulake.operators.latest import latest_per_key
-from occulake.operators.merge import table_exists, upsert
+from occulake.operators.merge import is_folder, overwrite_partitions, table_exists, upsert
 from occulake.plans import bronze as B
 from occulake.session import AS_OF_DEFAULT, prepare, work_dir
-from occulake.sources.tables import RAW_READING_FIELDS, RAW_READINGS
+from occulake.sources.tables import RAW_READING_FIELDS, RAW_READINGS, table_path
 
 # Event-time watermark of the stream jobs: no reading trails it in the feed.
 WATERMARK = "30 days"
@@ -38,10 +38,18 @@ WATERMARK = "30 days"
 
 def reading_stream(spark: SparkSession, source_dir: str, file_glob: str = "raw_readings*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw readings feed folder as a stream, files in arrival order."""
+    """The raw readings as a stream, files in arrival order.
+
+    A table that is a folder is streamed itself, with all its part files. Where
+    readings are single files, the landing folder is streamed and the files are
+    picked by name, since a file cannot be a stream's path.
+    """
     prepare(spark)
-    r = (spark.readStream.schema(RAW_READINGS).option("pathGlobFilter", file_glob)
-         .option("latestFirst", "false"))
+    r = spark.readStream.schema(RAW_READINGS).option("latestFirst", "false")
+    if is_folder(spark, table_path(source_dir, "raw_readings")):
+        source_dir = table_path(source_dir, "raw_readings")
+    else:
+        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(source_dir)
@@ -273,9 +281,10 @@ def session_micro_batch(out: str, gap_minutes: int = SESSION_GAP_MINUTES) -> Cal
             dates = touched.unionByName(merged.select("end_date")).distinct()
             rows = keep.join(dates, "end_date", "left_semi").unionByName(merged.select(*keep.columns))
         staging = work_dir(spark, "session-staging")
-        rows.write.mode("overwrite").partitionBy("end_date").parquet(staging)
-        (spark.read.schema(SESSION_SCHEMA).parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("end_date").parquet(out))
+        rows.write.partitionBy("end_date").parquet(staging)
+        # A session that now ends on a later day leaves its old day behind.
+        left = [r[0] for r in touched.distinct().collect()] if touched is not None else []
+        overwrite_partitions(spark, staging, rows.schema, out, "end_date", left)
     return write
 
 

@@ -138,3 +138,9 @@ def test_approx_daily_locations_within_five_percent(spark, sf001):
     for day, (readings, n) in exact.items():
         assert approx[day][0] == readings
         assert abs(approx[day][1] - n) <= 0.05 * n
+
+
+def test_count_and_show_lists_every_record(spark):
+    from occulake.plans.legacy import count_and_show
+    staged = spark.createDataFrame([(2, None, 4, "x"), (1, "B ", None, "y")], "parking_record_id long, parking_location string, available_spaces int, z string")
+    assert [tuple(r) for r in count_and_show(staged).collect()] == [(1, "B ", None, 2), (2, None, 4, 2)]

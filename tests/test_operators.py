@@ -3,10 +3,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from occulake.operators.latest import latest_per_key
-from occulake.operators.merge import upsert
+from occulake.operators.merge import upsert, write_table
 from occulake.operators.numbering import dense_ids
 from occulake.operators.prefix import running_totals
 
@@ -80,3 +81,30 @@ def test_prefix_max_is_exclusive(spark):
         assert got[t] == best
         if v is not None:
             best = v if best is None else max(best, v)
+
+
+def test_upsert_empties_the_partition_of_a_moved_last_row(spark, tmp_path):
+    target = str(tmp_path / "t")
+    for day in ("d1", "d2"):
+        upsert(spark, target, spark.createDataFrame([("k1", day, 1)], "k string, d string, v int"), ["k"],
+               partition_by="d", keys_can_move=True)
+    assert [tuple(r) for r in spark.read.parquet(target).select("k", "d").collect()] == [("k1", "d2")]
+
+
+def test_failed_replace_leaves_the_table(spark, tmp_path):
+    target = str(tmp_path / "t")
+    write_table(spark.range(5), target)
+    broken = spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_table(broken, target)
+    assert spark.read.parquet(target).count() == 5
+    write_table(spark.read.parquet(target).where("id < 2"), target)
+    assert spark.read.parquet(target).count() == 2
+
+
+def test_rows_compete_by_order_whichever_batch_comes_first(spark, tmp_path):
+    batches = [spark.createDataFrame([("k", "d", t, v)], "k string, d string, t int, v int") for t, v in ((1, 100), (2, 90))]
+    for name, order in (("a", batches), ("b", batches[::-1])):
+        for batch in order:
+            upsert(spark, str(tmp_path / name), batch, ["k"], partition_by="d", order=["t"])
+        assert [r["v"] for r in spark.read.parquet(str(tmp_path / name)).collect()] == [90]

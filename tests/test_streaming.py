@@ -133,3 +133,21 @@ def test_late_rows_are_counted_per_batch(spark, feed, tmp_path):
     assert [r["batch_id"] for r in stats] == [0, 1, 2]
     assert stats[0]["late_rows"] == 0 and stats[0]["watermark"] is None
     assert sum(r["rows"] for r in stats) > 0
+
+
+def test_a_table_folder_streams_like_a_single_file(spark, feed, tiny, tmp_path):
+    folder = tmp_path / "landing" / "raw_readings.parquet"
+    folder.mkdir(parents=True)
+    for i, part in enumerate(feed[1]):
+        pq.write_table(part, folder / f"part-{i}.parquet")
+    single = J.stream_latest_state(spark, tiny)
+    split = J.stream_latest_state(spark, str(tmp_path / "landing"))
+    assert single.count() > 0 and _rows(split, single.columns) == _rows(single, single.columns)
+
+
+def test_a_session_across_midnight_is_kept_once(spark, tmp_path):
+    write = J.session_micro_batch(str(tmp_path / "sessions"))
+    for number, time in enumerate(("2025-10-01 23:20:00", "2025-10-01 23:45:00")):
+        write(spark.createDataFrame([("a", time)], "loc string, at string").select("loc", F.to_timestamp("at").alias("recorded_timestamp")), number)
+    rows = spark.read.parquet(str(tmp_path / "sessions")).collect()
+    assert [(r["readings"], str(r["end_date"])) for r in rows] == [(2, "2025-10-02")]
