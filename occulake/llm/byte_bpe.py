@@ -40,7 +40,7 @@ SLICE_BYTES = 2 << 20
 
 #: Distinct merged pre-tokens, and pairs, that a worker remembers before it
 #: starts anew.
-REMEMBERED, REMEMBERED_PAIRS = 500_000, 300_000
+REMEMBERED, REMEMBERED_PAIRS = 1_000_000, 300_000
 
 
 def read_ranks(path: str) -> list[bytes]:
