@@ -12,8 +12,14 @@ from occulake.session import table_path, work_dir
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
+#: Bytes that Spark hands to a Python worker at once. Its own limit of 64 MB
+#: is held several times over in the executor and its workers.
+BATCH_BYTES = 8 << 20
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of a data folder, in a session with small Arrow batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(table_path(data_dir, table))
 
 
