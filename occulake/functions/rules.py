@@ -152,23 +152,12 @@ LEGACY_PERIODS = [
 LEGACY_PERIOD_DEFAULT = "Off Hours"
 LEGACY_CAPACITY_SIZE = [(150, "Large"), (75, "Medium")]
 LEGACY_CAPACITY_SIZE_DEFAULT = "Small"
-LEGACY_IMPACT = [
-    (90, "Critical Capacity"),
-    (75, "High Demand"),
-    (50, "Moderate Usage"),
-    (25, "Low Usage"),
-]
-LEGACY_IMPACT_DEFAULT = "Minimal Usage"
 LEGACY_RECOMMENDATION = [
     (80, "High Demand - Consider Expansion"),
     (60, "Moderate Demand - Monitor Trends"),
     (40, "Low Demand - Marketing Opportunity"),
 ]
 LEGACY_RECOMMENDATION_DEFAULT = "Very Low Demand - Strategic Review Needed"
-LEGACY_USAGE_PATTERN = [(30, "Peak Hour Dominant"), (20, "Moderate Peak Usage")]
-LEGACY_USAGE_PATTERN_DEFAULT = "Even Distribution"
-LEGACY_CAPACITY_HEALTH = [(20, "Frequent Capacity Issues"), (10, "Occasional Capacity Issues")]
-LEGACY_CAPACITY_HEALTH_DEFAULT = "Stable Capacity"
 
 # --- quality rules ---------------------------------------------------------
 QUALITY_RATING = [(95, "Excellent"), (85, "Good"), (75, "Fair")]

@@ -1,4 +1,4 @@
-"""Legacy staging → daily metrics → dimension / fact / marketing mart.
+"""Legacy staging → daily metrics → location dimension.
 
 The older model generation keeps every raw row (no gate, no dedup), numbers
 the rows with a dense global surrogate id, and derives capacity, occupancy,
@@ -128,11 +128,6 @@ def daily_metrics(stg: DataFrame) -> DataFrame:
         F.sum(F.when(peak, ru)).alias("_pru"),
         F.count(F.when(peak, F.col("utilization_rate"))).alias("_prn"),
         F.count_if(F.col("occupancy_status") == "Critical").alias("critical_status_count"),
-        F.avg("total_capacity").alias("avg_capacity"),
-        F.count_if(F.col("time_period") == "Morning Rush").alias("morning_rush_readings"),
-        F.count_if(F.col("time_period") == "Evening Rush").alias("evening_rush_readings"),
-        F.count_if(F.col("time_period") == "Business Hours").alias("business_hours_readings"),
-        F.count_if(F.col("time_period") == "Off Hours").alias("off_hours_readings"),
     )
     tot = F.col("total_readings")
     return agg.withColumns({
@@ -168,91 +163,6 @@ def location_dim(stg: DataFrame) -> DataFrame:
     )
 
 
-def _dim_join(left: DataFrame, dim: DataFrame, loc_col: str, cap_col: str) -> DataFrame:
-    """Left join to the dimension on location text and capacity, nulls equal."""
-    d = dim.withColumnRenamed("location_name", "_dl").withColumnRenamed("max_capacity", "_dc")
-    cond = F.col(loc_col).eqNullSafe(F.col("_dl")) & F.col(cap_col).eqNullSafe(F.col("_dc"))
-    return left.join(d, cond, "left").drop("_dl", "_dc")
-
-
-def utilization_fact(stg: DataFrame, dim: DataFrame) -> DataFrame:
-    """Staging joined to the location dimension, split by peak, with labels.
-
-    No hourly price is known for any location, so the revenue measures stay
-    null rather than being invented.
-    """
-    j = _dim_join(stg, dim, "parking_location", "total_capacity")
-    u = F.col("utilization_rate")
-    peak = F.col("is_peak_hour")
-    price = F.lit(None).cast("double")
-    out = j.select(
-        F.col("parking_record_id").alias("fact_key"),
-        "location_key",
-        F.col("recorded_date").alias("date_key"),
-        F.col("recorded_hour").alias("hour_key"),
-        F.col("day_of_week").alias("day_of_week_key"),
-        F.col("current_occupancy").alias("occupancy_count"),
-        F.col("available_spaces").alias("available_spaces_count"),
-        u.alias("utilization_percentage"),
-        price.alias("hourly_rate"),
-        peak.alias("peak_hour_indicator"),
-        "occupancy_status", "time_period",
-        F.when(peak == 1, u).alias("peak_hour_utilization"),
-        F.when(peak == 0, u).alias("off_peak_utilization"),
-        F.round(F.col("current_occupancy") * price / 24, 2).alias("daily_revenue_potential"),
-        F.col("recorded_at").alias("source_timestamp"),
-    )
-    u, peak = F.col("utilization_percentage"), F.col("peak_hour_indicator")
-    return out.withColumns({
-        "business_impact_level": R.ladder(u, R.LEGACY_IMPACT, R.LEGACY_IMPACT_DEFAULT),
-        "efficiency_status": F.when((peak == 1) & (u >= 75), "Peak Efficiency")
-        .when((peak == 1) & (u < 75), "Peak Underutilization")
-        .when((peak == 0) & (u >= 50), "Off-Peak Efficiency")
-        .otherwise("Off-Peak Underutilization"),
-    })
-
-
-# Revenue weight by pricing tier in the marketing mart.
-TIER_WEIGHT = [("Premium", 1.2), ("Standard", 1.0)]
-TIER_WEIGHT_DEFAULT = 0.8
-
-
-def parking_insights(daily: DataFrame, dim: DataFrame) -> DataFrame:
-    """Marketing mart per location and day: labels, strategy, revenue score."""
-    d = daily.withColumn("_cap", F.round(F.col("avg_capacity")).cast("int"))
-    j = _dim_join(d, dim, "parking_location", "_cap")
-    util = F.col("avg_utilization_rate")
-    weight = F.lit(TIER_WEIGHT_DEFAULT)
-    for tier, w in reversed(TIER_WEIGHT):
-        weight = F.when(F.col("pricing_tier") == tier, F.lit(w)).otherwise(weight)
-    cat = F.col("location_category")
-    out = j.select(
-        "recorded_date", "parking_location", "location_category", "capacity_category",
-        "pricing_tier",
-        util.alias("daily_avg_utilization"),
-        F.col("max_utilization_rate").alias("daily_peak_utilization"),
-        "peak_hour_percentage", "critical_status_percentage", "avg_capacity", "avg_occupancy",
-        F.round(F.col("avg_occupancy") / F.col("avg_capacity") * 100, 2).alias("effective_utilization"),
-        "morning_rush_readings", "evening_rush_readings", "business_hours_readings",
-        "off_hours_readings",
-        R.ladder(util, R.LEGACY_RECOMMENDATION, R.LEGACY_RECOMMENDATION_DEFAULT)
-        .alias("business_recommendation"),
-        R.ladder("peak_hour_percentage", R.LEGACY_USAGE_PATTERN, R.LEGACY_USAGE_PATTERN_DEFAULT)
-        .alias("usage_pattern"),
-        R.ladder("critical_status_percentage", R.LEGACY_CAPACITY_HEALTH,
-                 R.LEGACY_CAPACITY_HEALTH_DEFAULT).alias("capacity_health"),
-        F.when((cat == "Indoor") & (util >= 70), "Premium Indoor - High Value")
-        .when(cat == "Indoor", "Premium Indoor - Growth Potential")
-        .when((cat == "Outdoor") & (util >= 60), "Outdoor - Good Performance")
-        .when(cat == "Outdoor", "Outdoor - Development Opportunity")
-        .when((cat == "Street") & (util >= 50), "Street - Adequate Usage")
-        .otherwise("Street - Optimization Needed").alias("location_strategy"),
-        F.round(util / 100 * (F.col("peak_hour_percentage") / 100) * weight, 3)
-        .alias("revenue_optimization_score"),
-    )
-    return out
-
-
 def invalid_rates(raw: DataFrame) -> DataFrame:
     """Unusable or capacity-breaking raw readings per cleaned location."""
     base = staging_base(raw)
@@ -415,28 +325,18 @@ def canned_count_show(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_and_show(legacy_staging_readings(spark, data_dir))
 
 
-def _staging_unnumbered(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging columns without the id, for jobs that do not use it."""
     base = staging_base(_raw(spark, data_dir)).withColumn("parking_record_id", F.lit(None).cast("long"))
     return _project_staging(base)
 
 
 def legacy_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_metrics(_staging_unnumbered(spark, data_dir)).select(*DAILY_COLUMNS)
+    return daily_metrics(staged_rows(spark, data_dir)).select(*DAILY_COLUMNS)
 
 
 def legacy_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return location_dim(_staging_unnumbered(spark, data_dir))
-
-
-def legacy_utilization_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    stg = staging(_raw(spark, data_dir))
-    return utilization_fact(stg, location_dim(stg))
-
-
-def legacy_parking_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    stg = _staging_unnumbered(spark, data_dir)
-    return parking_insights(daily_metrics(stg), location_dim(stg))
+    return location_dim(staged_rows(spark, data_dir))
 
 
 def invalid_reading_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,7 +344,7 @@ def invalid_reading_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_dominant_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return peak_dominant(daily_metrics(_staging_unnumbered(spark, data_dir)))
+    return peak_dominant(daily_metrics(staged_rows(spark, data_dir)))
 
 
 def kpi_metric_tiles(spark: SparkSession, data_dir: str) -> DataFrame:

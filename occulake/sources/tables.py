@@ -76,6 +76,9 @@ CLEANUP_AUDIT = _schema(
     ("space_freed_bytes", L), ("executed_at", TS), ("executed_by", S),
 )
 
+# Parking type, zone and hourly price per place name.
+LOCATION_TARIFFS = _schema(("location", S), ("parking_type", S), ("parking_zone", S), ("price_per_hour", D))
+
 SCHEMAS: dict[str, T.StructType] = {
     "raw_readings": RAW_READINGS,
     "delta_batches": DELTA_BATCHES,
@@ -106,6 +109,11 @@ def read_raw_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "raw_readings")
 
 
+def read_location_tariffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What parking costs per hour, by place name."""
+    return spark.read.schema(LOCATION_TARIFFS).parquet(table_path(base_dir, "location_tariffs"))
+
+
 def read_as_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One landed table with the columns that its files really have, for jobs
     that judge the table itself."""
