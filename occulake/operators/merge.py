@@ -157,3 +157,10 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
 
 def append(df: DataFrame, target: str, partition_by: str | None = None) -> None:
     write_table(df, target, partition_by, mode="append")
+
+
+def record(df: DataFrame, log: str) -> DataFrame:
+    """Append what a run has to report to a log table; return only these rows."""
+    rows = materialize(df, "log-rows")
+    append(rows, log)
+    return rows

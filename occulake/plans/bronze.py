@@ -8,7 +8,7 @@ merge key (location + reading minute): the latest landing wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,7 @@ from occulake.functions import parsing as P
 from occulake.functions import rules as R
 from occulake.functions.rounding import round_ratio
 from occulake.operators.latest import latest_per_key
-from occulake.operators.merge import append, upsert
+from occulake.operators.merge import record, upsert
 from occulake.session import AS_OF_DEFAULT, prepare, work_dir
 from occulake.sources.tables import read_raw_readings
 
@@ -92,9 +92,13 @@ def dedup_by_merge_key(gated: DataFrame) -> DataFrame:
     return latest_per_key(gated, ["merge_key"], DEDUP_ORDER)
 
 
-def bronze_table(raw: DataFrame) -> DataFrame:
+def bronze_table(raw: DataFrame, since: Column | None = None, until: Column | None = None) -> DataFrame:
     """Gated, deduplicated bronze rows (lazy).
 
+    ``since`` and ``until`` leave out readings of earlier and later minutes before
+    the dedup. A merge key lies in one minute, so the rows of the others stay the
+    same; the first and last minute are kept whole.
+
     Only what the gate and the pick need is derived before the dedup (time,
     free spaces, merge key); the other typed twins and flags are derived from
     the surviving rows, so the shuffle carries the raw text and two typed
@@ -111,6 +115,11 @@ def bronze_table(raw: DataFrame) -> DataFrame:
     ).withColumn(
         "merge_key", F.concat(F.col("location"), F.lit("_"), P.reading_minute_key("timestamp"))
     )
+    minute = F.date_trunc("minute", "recorded_timestamp")
+    if since is not None:
+        keyed = keyed.where(minute >= F.date_trunc("minute", since))
+    if until is not None:
+        keyed = keyed.where(minute <= until)
     picked = dedup_by_merge_key(keyed)
     lat, lon = P.decimal_text("latitude"), P.decimal_text("longitude")
     out = picked.withColumns({
@@ -212,6 +221,4 @@ def bronze_quality_audit(spark: SparkSession, data_dir: str, as_of: str = AS_OF_
     """Compute the load audit row and append it to the audit table."""
     prepare(spark)
     audit_table = audit_table or work_dir(spark, "bronze_audit")
-    row = quality_audit(read_raw_readings(spark, data_dir), as_of)
-    append(row, audit_table)
-    return spark.read.parquet(audit_table)
+    return record(quality_audit(read_raw_readings(spark, data_dir), as_of), audit_table)

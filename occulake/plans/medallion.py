@@ -1,14 +1,16 @@
 """Medallion refresh: bronze, audit, silver and gold written in order.
 
-Each layer reads the tables the earlier layers wrote, not the lazy chain, so
-a layer can be rerun on its own. A layer counts as written when its folder
-holds Spark's commit marker (``_SUCCESS``); a refresh stops at the first
-failing layer and leaves earlier tables as they are, and rerunning with the
-same root resumes at the first layer that was not written.
+Each layer reads the tables the earlier layers wrote, not the lazy chain. A
+refresh stops at the first failing layer and leaves earlier tables as they are;
+the next one with the same root goes on at that layer. A log under the root
+says which layers a refresh has written. After a finished refresh the next one
+loads the readings that have landed since.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,23 @@ LAYERS = [
     "gold_performance_report", "gold_dashboard_metrics",
 ]
 
+LOG_SCHEMA = "started string, layer string"
+
 
-def _written(spark: SparkSession, path: str) -> bool:
-    return table_exists(spark, f"{path}/_SUCCESS")
+def _progress(spark: SparkSession, log: str) -> tuple[str, set[str]]:
+    """Start time and written layers of the refresh to go on with: the last one
+    if it was interrupted, else a new one."""
+    if table_exists(spark, log):
+        steps = spark.read.schema(LOG_SCHEMA).parquet(log)
+        last = steps.agg(F.max("started")).first()[0]
+        done = {r["layer"] for r in steps.where(F.col("started") == last).collect()}
+        if last and done != set(LAYERS):
+            return last, done
+    return datetime.now(timezone.utc).isoformat(), set()
 
 
 def refresh(spark: SparkSession, data_dir: str, root: str, as_of: str = AS_OF_DEFAULT,
-            dashboard_as_of: str = G.DASHBOARD_AS_OF, resume: bool = True) -> DataFrame:
+            dashboard_as_of: str = G.DASHBOARD_AS_OF) -> DataFrame:
     """Write every layer under ``root``; return (table_name, rows) per table."""
     prepare(spark)
     path = {name: f"{root}/{name}" for name in LAYERS}
@@ -39,7 +51,7 @@ def refresh(spark: SparkSession, data_dir: str, root: str, as_of: str = AS_OF_DE
         B.load_bronze(spark, read_raw_readings(spark, data_dir), path["bronze_readings_load"])
 
     def audit():
-        append(B.quality_audit(read_raw_readings(spark, data_dir), as_of), path["bronze_quality_audit"])
+        write_table(B.quality_audit(read_raw_readings(spark, data_dir), as_of), path["bronze_quality_audit"])
 
     def locations():
         bronze_t = B.read_bronze(spark, path["bronze_readings_load"])
@@ -61,10 +73,12 @@ def refresh(spark: SparkSession, data_dir: str, root: str, as_of: str = AS_OF_DE
         write_table(G.dashboard_metrics(f, locs, dashboard_as_of), path["gold_dashboard_metrics"])
 
     steps = dict(zip(LAYERS, [bronze, audit, locations, facts, report, dashboard]))
+    log = f"{root}/refresh_log"
+    started, done = _progress(spark, log)
     for name in LAYERS:
-        if resume and _written(spark, path[name]):
-            continue
-        steps[name]()
+        if name not in done:
+            steps[name]()
+            append(spark.createDataFrame([(started, name)], LOG_SCHEMA), log)
     counts = [
         spark.read.parquet(path[name]).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("table_name"), "rows")

@@ -365,22 +365,51 @@ def check_suite(bronze: DataFrame, locations: DataFrame, facts: DataFrame, repor
         (cats, [("locations_bad_category", "silver")]),
         (rep, [("report_score_range", "gold")]),
     ]
-    rows = [
+    return _check_rows(layout).withColumns({
+        "should_warn": F.col("failures") > 0,
+        "should_error": F.col("failures") > 0,
+    })
+
+
+def _check_rows(layout: list[tuple[DataFrame, list[tuple[str, str]]]]) -> DataFrame:
+    """One row per check from one-row frames of failure counts."""
+    return _union([
         frame.select(F.explode(F.array(*[
             F.struct(F.lit(name).alias("check_name"), F.lit(layer).alias("layer"),
                      F.col(name).cast("long").alias("failures"))
             for name, layer in checks
         ])).alias("c")).select("c.*")
         for frame, checks in layout
-    ]
-    out = _union(rows)
-    return out.withColumns({
-        "should_warn": F.col("failures") > 0,
-        "should_error": F.col("failures") > 0,
-    })
+    ])
 
 
 def dq_check_suite(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    bronze, locations, facts = silver_inputs(spark, data_dir, as_of)
+    bronze, locations, facts = silver_inputs(spark, data_dir, as_of, also=["merge_key"])
     report = G.performance_report(facts, locations)
     return check_suite(bronze, locations, facts, report, as_of)
+
+
+# No reading can be older than the feed.
+FEED_START = "2020-01-01 00:00:00"
+
+
+def label_checks(bronze: DataFrame, report: DataFrame) -> DataFrame:
+    """Readings older than the feed, and report rows whose labels their own figures contradict."""
+    early = bronze.agg(F.count_if(F.col("recorded_timestamp") < F.to_timestamp(F.lit(FEED_START))).alias("bronze_before_feed"))
+    mean, advice = F.col("avg_utilization_pct"), F.col("operational_recommendation")
+    outside, above = F.lit(False), 100.01
+    for floor, label in [*R.REPORT_STATUS, (0, R.REPORT_STATUS_DEFAULT)]:
+        outside |= (F.col("utilization_status") == label) & ((mean < floor) | (mean >= above))
+        above = floor
+    labels = report.agg(
+        F.count_if(outside).alias("report_status_mismatch"),
+        F.count_if(((advice == "Consider Capacity Expansion") & (F.col("at_capacity_count") == 0))
+                   | ((advice == "Address Peak Hour Constraints") & (F.col("peak_constraint_count") == 0)))
+        .alias("report_advice_unfounded"))
+    return _check_rows([(early, [("bronze_before_feed", "bronze")]),
+                        (labels, [("report_status_mismatch", "gold"), ("report_advice_unfounded", "gold")])])
+
+
+def dq_label_checks(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    bronze, locations, facts = silver_inputs(spark, data_dir, as_of)
+    return label_checks(bronze, G.performance_report(facts, locations))

@@ -7,7 +7,7 @@ take ``(spark, data_dir)`` and build their inputs from the raw feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from occulake.functions import parsing as P
@@ -187,18 +187,19 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
     g = B.gate(B.typed_readings(raw)).withColumn("loc", P.clean_name("location"))
     raw_cols = list(raw.columns)
     same_rows = g.groupBy("loc", "recorded_timestamp", *raw_cols).agg(F.count(F.lit(1)).alias("_n"))
+    several = lambda value: F.min(value) != F.max(value)
     per_reading = same_rows.groupBy("loc", "recorded_timestamp").agg(
         F.sum("_n").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct_rows"),
-        F.count_distinct("pipeline_run_id").alias("_runs"),
-        F.count_distinct(P.int_text("available_spaces")).alias("_values"),
+        several(F.col("pipeline_run_id")).alias("_redelivered"),
+        several(P.int_text("available_spaces")).alias("_conflicting"),
     )
     per_loc = per_reading.groupBy("loc").agg(
         F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("readings"),
         (F.sum("_rows") - F.sum("_distinct_rows")).alias("exact_copies"),
-        F.count_if(F.col("_runs") > 1).alias("redelivered"),
-        F.count_if(F.col("_values") > 1).alias("conflicting"),
+        F.count_if("_redelivered").alias("redelivered"),
+        F.count_if("_conflicting").alias("conflicting"),
     )
     return per_loc.select("loc", "rows", "readings", "exact_copies", "redelivered", "conflicting")
 
@@ -245,18 +246,20 @@ def expansion_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return expansion_candidates(G.report_frame(spark, data_dir))
 
 
-def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def _bronze(spark: SparkSession, data_dir: str, since: Column | None = None, until: Column | None = None) -> DataFrame:
     prepare(spark)
-    return B.bronze_table(read_raw_readings(spark, data_dir))
+    return B.bronze_table(read_raw_readings(spark, data_dir), since, until)
 
 
 def window_average_spaces(spark: SparkSession, data_dir: str, day: str = "2025-10-15",
                           from_hour: int = 8, to_hour: int = 18) -> DataFrame:
-    return window_average(_bronze(spark, data_dir), day, from_hour, to_hour)
+    start = F.to_timestamp(F.lit(day))
+    return window_average(_bronze(spark, data_dir, start, start + F.expr("INTERVAL 1 DAY")), day, from_hour, to_hour)
 
 
 def hourly_time_series_24h(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    return hourly_series(_bronze(spark, data_dir), as_of, 24)
+    end = F.to_timestamp(F.lit(as_of))
+    return hourly_series(_bronze(spark, data_dir, end - F.expr("INTERVAL 24 HOURS"), end), as_of, 24)
 
 
 def approx_daily_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ capacity-based occupancy, utilisation and peak/period labels.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,12 @@ FACT_COLUMNS = [
     "operational_status",
 ]
 
+# Bronze columns that locations and facts are made of.
+SOURCE_COLUMNS = [
+    "location", "recorded_timestamp", "available_spaces_int", "latitude_double", "longitude_double",
+    "has_valid_timestamp", "has_valid_spaces", "has_valid_coordinates",
+]
+
 # Minimum mean validity score and plausible coordinate box of an entity.
 MIN_ENTITY_SCORE = 0.8
 LAT_RANGE = (50.0, 75.0)
@@ -183,8 +191,10 @@ def load_locations(spark: SparkSession, locations: DataFrame, target: str) -> No
 
 
 def load_facts(spark: SparkSession, facts: DataFrame, target: str) -> None:
+    """Upsert facts by place and time. The free spaces are part of a fact's own
+    key, so that key would leave the old fact beside a corrected one."""
     upsert(spark, target, facts.select(*[f.name for f in FACT_SCHEMA.fields]),
-           ["occupancy_key"], partition_by="recorded_date")
+           ["location_key", "recorded_timestamp"], partition_by="recorded_date")
 
 
 def read_locations(spark: SparkSession, path: str) -> DataFrame:
@@ -195,16 +205,16 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
-def silver_inputs(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT):
+def silver_inputs(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT, also: Sequence[str] = ()):
     """Bronze, locations and facts over the raw readings of ``data_dir``.
 
-    Bronze is written once to the shared checkpoint folder and read back, so
-    the location and fact branches scan it instead of re-running the dedup
-    shuffle; the small location table is checkpointed and reused by every
-    join. Facts stay lazy.
+    The bronze columns that locations and facts are made of, and those in
+    ``also``, are written once to the shared checkpoint folder and read back, so
+    both branches scan them instead of re-running the dedup shuffle; the small
+    location table is checkpointed and reused by every join. Facts stay lazy.
     """
     prepare(spark)
-    bronze = materialize(bronze_table(read_raw_readings(spark, data_dir)), "bronze")
+    bronze = materialize(bronze_table(read_raw_readings(spark, data_dir)).select(*SOURCE_COLUMNS, *also), "bronze")
     checkpoint_root(spark)
     locations = location_entities(bronze, as_of).checkpoint(eager=True)
     facts = occupancy_facts(bronze, locations)
@@ -222,7 +232,7 @@ def silver_locations(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFA
 
 def silver_occupancy_facts(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
                            target: str | None = None) -> DataFrame:
-    """Build occupancy facts and upsert them by occupancy key, by date."""
+    """Build occupancy facts and upsert them, partitioned by date."""
     _, _, facts = silver_inputs(spark, data_dir, as_of)
     target = target or work_dir(spark, "silver_facts")
     load_facts(spark, facts, target)

@@ -104,6 +104,12 @@ def json_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return df.where(bad).select("source_file").distinct()
 
 
+def parse_json_feed(spark: SparkSession, folder: str, rejects: str) -> DataFrame:
+    """Rows of the feed files that parse; the others are added to the table ``rejects``."""
+    json_feed_rejects(spark, folder).write.mode("append").parquet(rejects)
+    return read_json_feed(spark, folder)
+
+
 def write_csv(df: DataFrame, folder: str) -> None:
     """CSV with a header line per file; nulls become empty fields."""
     df.write.mode("overwrite").option("header", "true").option("nullValue", "").option(

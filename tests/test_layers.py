@@ -115,14 +115,51 @@ def test_bronze_load_rerun_leaves_table_unchanged(spark, tiny, tmp_path):
     assert len({r[0] for r in first}) == len(first)
 
 
-def test_medallion_refresh_resumes(spark, tiny, tmp_path):
+def test_refresh_resumes_after_a_failure_and_later_takes_new_readings(spark, tmp_path, monkeypatch):
     from occulake.plans.medallion import LAYERS, refresh
-    root = str(tmp_path / "m")
-    first = {r["table_name"]: r["rows"] for r in refresh(spark, tiny, root).collect()}
-    assert list(first) == LAYERS
-    second = {r["table_name"]: r["rows"] for r in refresh(spark, tiny, root).collect()}
-    assert first == second
-    assert dt  # calendar module used by other tests
+    reading = lambda minute, spaces: dict(location="Forum Vest", available_spaces=spaces, timestamp=f"2025-11-30T11:{minute}:00")
+    data, root = str(tmp_path), str(tmp_path / "m")
+    _raw(spark, [reading("10", "35")]).write.parquet(f"{data}/raw_readings.parquet")
+    with monkeypatch.context() as patch:
+        patch.setattr(S, "occupancy_facts", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh(spark, data, root)
+    loads = []
+    monkeypatch.setattr(B, "load_bronze", lambda *a, load=B.load_bronze: (loads.append(1), load(*a)))
+    rows = lambda: {r["table_name"]: r["rows"] for r in refresh(spark, data, root).collect()}
+    assert rows() == dict.fromkeys(LAYERS, 1) and not loads
+    assert rows() == dict.fromkeys(LAYERS, 1) and len(loads) == 1
+    _raw(spark, [reading("25", "40")]).write.mode("append").parquet(f"{data}/raw_readings.parquet")
+    assert rows() == dict.fromkeys(LAYERS, 1) | {"bronze_readings_load": 2, "silver_occupancy_facts": 2}
+
+
+def test_corrected_reading_leaves_one_fact(spark, tmp_path):
+    target = str(tmp_path / "facts")
+    for spaces in ("35", "70"):
+        bronze = B.bronze_table(_raw(spark, [dict(location="Forum Vest", available_spaces=spaces, timestamp="2025-11-30T11:10:00")]))
+        S.load_facts(spark, S.occupancy_facts(bronze, S.location_entities(bronze)), target)
+    assert [r["available_spaces"] for r in S.read_facts(spark, target).collect()] == [70]
+
+
+def test_time_bounds_keep_whole_minutes(spark):
+    at = lambda time, spaces, landed: dict(location="Forum Vest", available_spaces=spaces, timestamp=f"2025-11-30T{time}",
+                                           ingestion_timestamp=f"2025-11-30T13:00:0{landed}.000000")
+    raw = _raw(spark, [at("11:00:40", "1", 0), at("11:00:10", "2", 1), at("12:00:00", "3", 0), at("12:00:20", "4", 1), at("12:01:00", "5", 0), at("10:59:59", "6", 0)])
+    since, until = (F.to_timestamp(F.lit(f"2025-11-30 {t}")) for t in ("11:00:30", "12:00:00"))
+    assert sorted(r["available_spaces_int"] for r in B.bronze_table(raw, since, until).collect()) == [2, 4]
+
+
+def test_label_checks_count_contradictions(spark):
+    from occulake.plans.quality import label_checks
+    bronze = spark.createDataFrame([(dt.datetime(2019, 12, 31),), (dt.datetime(2025, 1, 1),)], "recorded_timestamp timestamp")
+    report = spark.createDataFrame([
+        (95.0, "Critical - At Capacity", "Consider Capacity Expansion", 3, 0),
+        (100.0, "Critical - At Capacity", "Consider Capacity Expansion", 0, 0),
+        (90.0, "High - Near Capacity", "Monitor Performance", 0, 0),
+        (10.0, "Very Low - Significant Opportunity", "Address Peak Hour Constraints", 0, 0),
+    ], "avg_utilization_pct double, utilization_status string, operational_recommendation string, at_capacity_count long, peak_constraint_count long")
+    assert {r["check_name"]: r["failures"] for r in label_checks(bronze, report).collect()} == {
+        "bronze_before_feed": 1, "report_status_mismatch": 1, "report_advice_unfounded": 2}
 
 
 def test_approx_daily_locations_within_five_percent(spark, sf001):
