@@ -16,6 +16,7 @@ from occulake.functions import parsing as P
 from occulake.functions import rules as R
 from occulake.functions.rounding import round_ratio
 from occulake.plans import gold as G
+from occulake.plans.marts import legacy_parking_insights
 from occulake.plans.silver import silver_inputs
 from occulake.session import AS_OF_DEFAULT, prepare
 from occulake.sources.tables import INPUT_TABLES, read_as_landed, read_table
@@ -413,3 +414,37 @@ def label_checks(bronze: DataFrame, report: DataFrame) -> DataFrame:
 def dq_label_checks(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     bronze, locations, facts = silver_inputs(spark, data_dir, as_of)
     return label_checks(bronze, G.performance_report(facts, locations))
+
+
+def consistency_checks(bronze: DataFrame, locations: DataFrame, facts: DataFrame, report: DataFrame, insights: DataFrame,
+                       as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Rows outside time bounds and value ranges, without a score, or with labels
+    that their own measures contradict; one scan per table. Nulls fail no comparison."""
+    now, read = F.to_timestamp(F.lit(as_of)), F.col("recorded_timestamp")
+    before = lambda hours: read < now - F.make_interval(hours=F.lit(hours))
+    outside = lambda c, low, high: ~F.col(c).between(low, high)
+    mean, status, advice = F.col("avg_utilization_pct"), F.col("utilization_status"), F.col("operational_recommendation")
+    demand, rate = F.col("recommendation"), F.col("avg_utilization_rate")
+    layout = []
+    for layer, frame, checks in [
+        ("bronze", bronze, {"too_old": read < F.to_timestamp(F.lit(FEED_START)), "stale": before(24), "negative_spaces": F.col("available_spaces_int") < 0}),
+        ("facts", facts, {"future": read > now + F.make_interval(hours=F.lit(1)), "old": before(30 * 24),
+                          "utilization_range": outside("utilization_percentage", 0, 150)}),
+        ("locations", locations, {"bounds": outside("latitude", 58, 60) | outside("longitude", 5, 6), "capacity": outside("estimated_capacity", 1, 2000)}),
+        ("report", report, {
+            "status": ((status == "Critical - At Capacity") & (mean < 90)) | ((status == "Moderate - Good Utilization") & (mean >= 90)),
+            "recommendation": ((advice == "Consider Capacity Expansion") & (F.col("at_capacity_count") == 0))
+            | ((advice == "Address Peak Hour Constraints") & (F.col("peak_constraint_count") == 0)),
+            "incomplete": F.col("overall_performance_score").isNull()}),
+        ("insights", insights, {"recommendation": ((demand == "High Demand - Consider Expansion") & (rate < 80))
+                                | ((demand == "Very Low Demand - Strategic Review Needed") & (rate > 40))}),
+    ]:
+        counts = frame.agg(*[F.count_if(fails).alias(f"{layer}_{name}") for name, fails in checks.items()])
+        layout.append((counts, [(c, layer) for c in counts.columns]))
+    failed = F.col("failures") > 0
+    return _check_rows(layout).withColumns({"should_warn": failed, "should_error": failed})
+
+
+def dq_consistency_checks(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    bronze, locations, facts = silver_inputs(spark, data_dir, as_of)
+    return consistency_checks(bronze, locations, facts, G.performance_report(facts, locations), legacy_parking_insights(spark, data_dir), as_of)
