@@ -109,9 +109,14 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge(lists: DataFrame) -> DataFrame:
-    """One list per vector: the nearest of all lists."""
+    """One list per vector: the nearest of all lists.
+
+    A vector in the middle of a large cluster is in very many lists. They are
+    merged task by task first, so that no group holds them all.
+    """
     every = F.array_distinct(F.flatten(F.collect_list("near")))
-    return lists.groupBy("id").agg(F.slice(F.sort_array(every, asc=False), 1, NEIGHBOURS).alias("near"))
+    best = F.slice(F.sort_array(every, asc=False), 1, NEIGHBOURS).alias("near")
+    return lists.groupBy("id", F.spark_partition_id().alias("task")).agg(best).groupBy("id").agg(best)
 
 
 def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
