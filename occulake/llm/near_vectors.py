@@ -3,18 +3,22 @@
 Random projection trees give every vector a first list of near neighbours.
 Lists then improve by joining neighbours of neighbours: vectors that appear in
 one list are compared with each other. Neighbours at or above the threshold are
-links, and links make components. An audit compares a sample of vectors with all
-others and asks for another round until enough of their links lie within the
-components.
+links, and links make components.
 
-A list that is full may hide further links. All of them lie in the vector's own
-component, so its list grows to the whole component. Members close to the
-component's centre are linked with each other by the triangle inequality,
+A list that is full of links may hide further ones. Those to other components
+are looked for among all vectors with such lists, in new trees and in lists that
+leave out a vector's own component, until no components join. An audit compares
+a sample of vectors with all others and asks for another round until enough of
+their links lie within the components.
+
+To count links, a vector's list then grows to its whole component. Members close
+to the component's centre are linked with each other by the triangle inequality,
 which needs no comparison; the others are compared block by block.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -79,7 +83,7 @@ def _lists(owner: np.ndarray, ids: np.ndarray, cosine: np.ndarray, k: int) -> pa
     return pa.RecordBatch.from_arrays([pa.array(owner), pa.ListArray.from_arrays(pa.array(cuts), entries)], names=["id", "near"])
 
 
-def _tree_keys(trees: int, seed: int):
+def _tree_keys(trees: int, seed: tuple[int, ...]):
     """A sort key for each tree: on which sides of its random planes a vector lies."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,25 +91,26 @@ def _tree_keys(trees: int, seed: int):
                 continue
             vectors = stacked(batch.column(1))
             for tree in range(trees):
-                planes = np.random.default_rng((seed, tree)).normal(size=(vectors.shape[1], TREE_BITS))
+                planes = np.random.default_rng((*seed, tree)).normal(size=(vectors.shape[1], TREE_BITS))
                 side = (vectors @ planes > 0) @ (1 << np.arange(TREE_BITS - 1, -1, -1, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(side + (tree << TREE_BITS)), batch.column(0), batch.column(1)], names=["place", "id", "vector"])
     return keys
 
 
 def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each stretch of a sorted partition with itself and the one before."""
-    ids, vectors = np.zeros(0, np.int64), None
+    """Compare each stretch of a sorted partition with itself and the one before,
+    except within a component."""
+    ids, components, vectors = np.zeros(0, np.int64), np.zeros(0, np.int64), None
     for batch in batches:
         for at in range(0, batch.num_rows, LEAF):
             piece = batch.slice(at, LEAF)
-            own, new = piece.column(1).to_numpy(), piece.column(2)
-            all_ids = np.concatenate([ids, own])
+            own, new, component = piece.column(1).to_numpy(), piece.column(2), piece.column(3).to_numpy()
+            all_ids, places = np.concatenate([ids, own]), np.concatenate([components, component])
             matrix = stacked(pa.concat_arrays([vectors, new]) if vectors is not None else new)
             cosine = matrix @ matrix.T
-            cosine[all_ids[:, None] == all_ids[None, :]] = -3
+            cosine[places[:, None] == places[None, :]] = -3
             yield _lists(all_ids, all_ids, cosine, NEIGHBOURS)
-            ids, vectors = own, new
+            ids, components, vectors = own, component, new
 
 
 def _merge(lists: DataFrame) -> DataFrame:
@@ -120,23 +125,66 @@ def _merge(lists: DataFrame) -> DataFrame:
 
 
 def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare all vectors that met in one vector's list."""
+    """Compare all vectors that met in one vector's list, except within a component."""
     for batch in batches:
         for members in batch.column(0):
-            ids = members.values.field("id").to_numpy()
+            ids, component = members.values.field("id").to_numpy(), members.values.field("component").to_numpy()
             matrix = stacked(members.values.field("vector"))
             cosine = matrix @ matrix.T
-            cosine[ids[:, None] == ids[None, :]] = -3
+            cosine[component[:, None] == component[None, :]] = -3
             yield _lists(ids, ids, cosine, NEIGHBOURS)
 
 
-def _refine(lists: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One round of the descent."""
-    entries = lists.select("id", F.explode("near.id").alias("near")).union(lists.select("id", "id"))
-    members = (entries.toDF("list", "id").join(vectors, "id").groupBy("list").agg(F.collect_list(F.struct("id", "vector")).alias("members")).select("members"))
+def _sorted_by_tree(keys: DataFrame) -> DataFrame:
+    return keys.select("place", "id", "vector", "component").repartitionByRange("place", F.xxhash64("id")).sortWithinPartitions("place", F.xxhash64("id"))
+
+
+def _refine(lists: DataFrame, known: DataFrame, placed: DataFrame) -> DataFrame:
+    """One round of the descent: vectors (id, vector, component) that meet in a
+    list of ``known`` are compared, and ``lists`` take in what is nearer."""
+    entries = known.select("id", F.explode("near.id").alias("near")).union(lists.select("id", "id"))
+    members = (entries.toDF("list", "id").join(placed, "id").groupBy("list").agg(F.collect_list(F.struct("id", "vector", "component")).alias("members")).select("members"))
     return written(_merge(lists.union(members.mapInArrow(_join_neighbours, LIST))), "neighbour-lists")
 
 
+def _links(lists: DataFrame, threshold: float) -> DataFrame:
+    return lists.select("id", F.explode("near").alias("near")).where(F.col("near.cosine") >= threshold).select("id", F.col("near.id").alias("near"))
+
+
+def _join_across(lists: DataFrame, members: DataFrame, vectors: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Join components (id, component) by links that full lists hide.
+
+    Both ends of such a link have a list full of nearer ones, so only these
+    vectors are searched. Members of a component in the same cell of a tree
+    stand for each other there, so that a large component does not fill a
+    stretch; lists then lead from them to their neighbours.
+    """
+    full = written(lists.where((F.size("near") >= NEIGHBOURS) & (F.element_at("near", -1)["cosine"] >= threshold)).join(vectors, "id"), "full-lists")
+    for search in itertools.count():
+        placed = full.join(members, "id").select("id", "vector", "component")
+        if placed.select("component").distinct().limit(2).count() < 2:
+            return members
+        keys = placed.select("id", "vector").mapInArrow(_tree_keys(TREES, (seed, search)), "place long, id long, vector array<double>")
+        cells = keys.join(placed.select("id", "component"), "id").groupBy("place", "component").agg(F.min(F.struct("id", "vector")).alias("one")).select("place", "component", "one.*")
+        across = written(_merge(_sorted_by_tree(cells).mapInArrow(_leaves, LIST)), "lists-across")
+        own = full.select("id", "near").join(across.select("id"), "id", "left_semi")
+        found = _links(_refine(across, across.union(own), placed), threshold)
+        pairs = found.join(members.toDF("id", "a"), "id").join(members.toDF("near", "b"), "near").select("a", "b").distinct()
+        joined = written(connected_components(pairs), "joined-components")
+        if joined.isEmpty():
+            return members
+        members = written(members.join(joined.toDF("component", "to"), "component", "left").select("id", F.coalesce("to", "component").alias("component")), "vector-components")
+
+
+def _recall(truth: DataFrame, members: DataFrame) -> float:
+    """Share of a vector's true links that lie in its component, as a mean over
+    the vectors: those with few links count as much as those with many."""
+    together = F.coalesce(F.col("ca") == F.col("cb"), F.lit(False)).cast("double")
+    each = truth.join(members.toDF("a", "ca"), "a", "left").join(members.toDF("b", "cb"), "b", "left").groupBy("a").agg(F.avg(together).alias("share"))
+    found = each.agg(F.avg("share")).first()[0]
+    return 1.0 if found is None else found
+
+
 def _true_links(vectors: DataFrame, threshold: float) -> DataFrame:
     """All links of a bounded sample of vectors, by comparison with every vector."""
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toArrow()
@@ -194,24 +242,27 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, id_col
     One row per vector: the id column, n_links (other vectors linked directly),
     component_id (smallest id that a chain of links reaches) and kept (whether
     it is the vector's own id). Cosines are taken in double precision and no
-    link lies below the threshold; a few links may be missed (see the audit).
+    link lies below the threshold; a few links may be missed. If an audit finds
+    too many missing, an error is raised.
     Vectors that are null, empty, zero or hold null or non-finite numbers link
     with nothing, and vectors of different length do not link. Of rows that
     repeat an id, one is used for the comparison.
     """
     source = embeddings.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")).where("id is not null")
     vectors = written(source.mapInArrow(unit_vectors, "id long, vector array<double>").dropDuplicates(["id"]), "unit-vectors")
-    sorted_rows = vectors.mapInArrow(_tree_keys(TREES, seed), "place long, id long, vector array<double>").repartitionByRange("place", F.xxhash64("id")).sortWithinPartitions("place", F.xxhash64("id"))
-    lists = written(_merge(sorted_rows.mapInArrow(_leaves, LIST)), "neighbour-lists")
+    alone = vectors.withColumn("component", F.col("id"))
+    keys = vectors.mapInArrow(_tree_keys(TREES, (seed,)), "place long, id long, vector array<double>").withColumn("component", F.col("id"))
+    lists = written(_merge(_sorted_by_tree(keys).mapInArrow(_leaves, LIST)), "neighbour-lists")
     truth = written(_true_links(vectors, threshold), "audited-links")
-    n_true = truth.count()
-    for _ in range(ROUNDS):
-        lists = _refine(lists, vectors)
-        links = lists.select("id", F.explode("near").alias("near")).where(F.col("near.cosine") >= threshold).select("id", F.col("near.id").alias("near"))
-        members = written(connected_components(links), "vector-components").toDF("id", "component")
-        together = truth.join(members.toDF("a", "ca"), "a").join(members.toDF("b", "cb"), "b").where("ca = cb").count()
-        if together >= RECALL * n_true:
+    for turn in range(ROUNDS):
+        lists = _refine(lists, lists, alone)
+        members = written(connected_components(_links(lists, threshold)), "vector-components").toDF("id", "component")
+        members = _join_across(lists, members, vectors, threshold, seed + 1 + turn)
+        recall = _recall(truth, members)
+        if recall >= RECALL:
             break
+    else:
+        raise RuntimeError(f"Only {recall:.3f} of the audited links were found after {ROUNDS} rounds; {RECALL} are needed")
     counted = _count_links(members, vectors, threshold)
     found = embeddings.select(id_column).withColumn("id", F.col(id_column).cast("long"))
     component = F.coalesce("component", "id")

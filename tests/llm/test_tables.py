@@ -50,6 +50,14 @@ def test_vector_links_equal_brute_force(spark):
     assert [got[i].n_links for i in range(5000, 5006)] == [0, 0, 0, 0, 1, 1] and got[5005].component_id == 5004
 
 
+def test_groups_of_copies_with_links_between(spark):
+    rng = np.random.default_rng(2)
+    a, b = np.eye(16)[0], 0.92 * np.eye(16)[0] + (1 - 0.92 ** 2) ** 0.5 * np.eye(16)[1]
+    found = np.concatenate([np.repeat([a, b], 20, axis=0) + 1e-4 * rng.normal(size=(40, 16)), rng.normal(size=(300, 16))])
+    rows = near_vectors.near_duplicate_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(found)], "vec_id long, embedding array<double>")).where("vec_id < 40").collect()
+    assert {(r.component_id, r.n_links) for r in rows} == {(0, 39)}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(1, 2), (2, 1), (3, 3), (50, 1)] + [(100, i) for i in range(101, 400)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
