@@ -1,10 +1,9 @@
 """Byte-level BPE: texts to token ids and back, with a two-tier lookup.
 
-Texts are cut into pre-tokens by character class for a whole slice at once.
-Most pre-tokens are vocabulary entries themselves: a minimal perfect hash over
+Most pre-tokens of a text are vocabulary entries themselves: a minimal perfect hash over
 the vocabulary resolves them with one array read and one comparison. The rest
 are merged by rank with a heap over a linked list of their bytes, once per
-distinct pre-token and worker.
+distinct pre-token, as far as a worker's memory of bounded size reaches.
 
 The rank file has one base64 token and its rank per line. Special tokens are
 ordinary text. A null text has no tokens.
@@ -14,23 +13,16 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import unicodedata
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from occulake.llm.words import hash_bytes, mix, ragged, slices
-
-#: How texts are cut before merging; `pretoken_starts` finds the same cuts.
-SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-
-OTHER, LETTER, NUMBER, BLANK = range(4)
-#: Code points with the Unicode property White_Space.
-WHITE_SPACE = (*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+from occulake.llm.pieces import PieceMemory, cut
+from occulake.llm.words import binaries, hash_bytes, mix, ragged, slices
 
 #: Above every rank: a pair that makes no token.
 NO_RANK = 1 << 31
@@ -38,9 +30,15 @@ NO_RANK = 1 << 31
 #: Bytes encoded at once: more find more repeated pre-tokens.
 SLICE_BYTES = 2 << 20
 
-#: Distinct merged pre-tokens, and pairs, that a worker remembers before it
-#: starts anew.
-REMEMBERED, REMEMBERED_PAIRS = 1_000_000, 300_000
+#: Token pairs whose rank a task remembers before it starts anew.
+REMEMBERED_PAIRS = 100_000
+
+
+@lru_cache(maxsize=1)
+def read_vocabulary(path: str) -> tuple[list[bytes], PerfectHash]:
+    """Tokens by rank and the hash over them; the hash takes seconds to build."""
+    tokens = read_ranks(path)
+    return tokens, vocabulary_hash(tokens)
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -52,44 +50,6 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranks[i] for i in range(len(ranks))]
 
 
-def pretoken_starts(chars: np.ndarray, kind: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Positions at which pre-tokens of a slice begin.
-
-    chars: code points; kind: their classes; bounds: the texts in them.
-    """
-    n = len(chars)
-    if not n:
-        return np.zeros(0, np.int64)
-    opens = np.zeros(n + 1, bool)
-    opens[bounds] = True
-    new = opens[:n].copy()
-    new[1:] |= kind[1:] != kind[:-1]
-    blank = kind == BLANK
-    # The last blank before other characters is cut off from those before it;
-    # a plain space then belongs to what follows.
-    last_blank = np.flatnonzero(blank[:-1] & ~blank[1:] & ~opens[1:n])
-    run_starts = new.copy()
-    new[last_blank] = True
-    new[last_blank[chars[last_blank] == 0x20] + 1] = False
-    # An apostrophe that opens a pre-token takes an English ending with it.
-    mark = np.flatnonzero((chars == 0x27) & new & run_starts)
-    text_end = bounds[np.searchsorted(bounds, mark, "right")]
-    for ending in ("s", "t", "re", "ve", "m", "ll", "d"):
-        fits = mark + len(ending) < text_end
-        at, left = mark[fits], mark[~fits]
-        same = np.ones(len(at), bool)
-        for i, letter in enumerate(ending, 1):
-            same &= chars[at + i] == ord(letter)
-        hit = at[same]
-        for i in range(1, len(ending) + 1):
-            new[hit + i] = False
-        after = hit + len(ending) + 1
-        new[after[after < n]] = True
-        mark = np.sort(np.concatenate([at[~same], left]))
-        text_end = bounds[np.searchsorted(bounds, mark, "right")]
-    return np.flatnonzero(new)
-
-
 class PerfectHash:
     """Minimal perfect hash: as many slots as keys, found by hash and displace."""
 
@@ -129,7 +89,9 @@ class PerfectHash:
         return np.where(self.hash[at] == hashes, self.slot[at], -1)
 
 
-_resident: dict[str, ByteBpe] = {}
+def vocabulary_hash(tokens: list[bytes]) -> PerfectHash:
+    end = np.cumsum([len(t) for t in tokens])
+    return PerfectHash(hash_bytes(np.frombuffer(b"".join(tokens), np.uint8), np.append(0, end[:-1]), end))
 
 
 class PairRanks(dict):
@@ -144,47 +106,18 @@ class PairRanks(dict):
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary; built once and sent to workers."""
+    """Encoder for one vocabulary and the perfect hash over it."""
 
-    def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
-        self.length = np.array([len(t) for t in tokens], np.int64)
-        self.start = np.cumsum(self.length) - self.length
-        self.data = np.frombuffer(b"".join(tokens), np.uint8)
-        self.perfect = PerfectHash(hash_bytes(self.data, self.start, self.start + self.length))
-
-        self.name = hashlib.sha256(b"\n".join(map(base64.b64encode, tokens))).hexdigest()
-
-    def resident(self) -> ByteBpe:
-        """The copy for this vocabulary that the worker process already has, with
-        all that earlier tasks have merged."""
-        if self.name not in _resident:
-            _resident.clear()
-            _resident[self.name] = self
-        return _resident[self.name]
-
-    def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
-
-    def _prepare(self) -> None:
-        self._kind = np.zeros(0x110000, np.uint8)
-        for code in range(0x110000):
-            major = unicodedata.category(chr(code))[0]
-            if major in "LN":
-                self._kind[code] = LETTER if major == "L" else NUMBER
-        self._kind[list(WHITE_SPACE)] = BLANK
-        self._pair = PairRanks(self.tokens)
-        self._byte = [self._pair.rank[bytes([b])] for b in range(256)]
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._ids, self._first = array("I"), array("q", [0])
+    def __init__(self, tokens: list[bytes], perfect: PerfectHash, memory: PieceMemory | None = None):
+        self.perfect = perfect
+        self.memory = memory or PieceMemory()
+        self.pair = PairRanks(tokens)
+        self.byte = [self.pair.rank[bytes([b])] for b in range(256)]
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token: lowest rank first, leftmost of equals."""
-        pair, last = self._pair, len(piece) - 1
-        ids = [self._byte[b] for b in piece]
+        pair, last = self.pair, len(piece) - 1
+        ids = [self.byte[b] for b in piece]
         after, before = list(range(1, last + 2)), list(range(-1, last))
         #: The rank that each token would get with the one after it.
         rank = [pair[i, j] for i, j in zip(ids, ids[1:])]
@@ -213,77 +146,60 @@ class ByteBpe:
                     heappush(heap, r << 32 | h)
         return [i for i in ids if i >= 0]
 
-    def _missing(self, data: np.ndarray, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Flat ids of pre-tokens outside the vocabulary, and how many each has."""
-        distinct, sample, back = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self._known) + len(distinct) > REMEMBERED:
-            self._forget()
-        if len(self._pair) > REMEMBERED_PAIRS:
-            self._pair.clear()
-        known, entry = self._known, np.empty(len(distinct), np.int64)
-        for i, (key, at) in enumerate(zip(distinct.tolist(), sample.tolist())):
-            if (found := known.get(key)) is None:
-                found = known[key] = len(known)
-                self._ids.extend(self.merge(data[start[at]:end[at]].tobytes()))
-                self._first.append(len(self._ids))
-            entry[i] = found
-        first = np.frombuffer(self._first, np.int64)
-        begin, count = first[entry[back]], np.diff(first)[entry[back]]
-        return np.frombuffer(self._ids, np.uint32)[ragged(begin, count)], count
+    def _merge_all(self, pieces: list[bytes]) -> list[list[int]]:
+        if len(self.pair) > REMEMBERED_PAIRS:
+            self.pair.clear()
+        return [self.merge(piece) for piece in pieces]
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice, and their bounds."""
-        if not hasattr(self, "_kind"):
-            self._prepare()
-        if not len(data):
-            return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
-        chars = np.frombuffer(data.tobytes().decode("utf-8", "surrogatepass").encode("utf-32-le", "surrogatepass"), np.uint32)
-        at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        cuts = np.searchsorted(at, bounds)
-        first = pretoken_starts(chars, self._kind[chars], cuts)
-        start, end = at[first], at[np.append(first[1:], len(chars))]
-        hashes = hash_bytes(data, start, end)
+        start, end, hashes, first = cut(data, bounds)
         found = self.perfect.find(hashes)
         count = np.ones(len(found), np.int64)
-        missed = np.flatnonzero(found < 0)
-        rest, count[missed] = self._missing(data, hashes[missed], start[missed], end[missed])
+        missed, hit = np.flatnonzero(found < 0), found >= 0
+        rest, count[missed] = self.memory.look_up(data, start[missed], end[missed], hashes[missed], self._merge_all)
         to = np.append(0, np.cumsum(count))
         ids = np.empty(to[-1], np.uint32)
-        hit = found >= 0
         ids[to[:-1][hit]] = found[hit]
         ids[ragged(to[missed], count[missed])] = rest
-        return ids, to[np.searchsorted(first, cuts)]
+        return ids, to[first]
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes of all id lists of a slice, and their bounds."""
-        length = self.length[ids]
-        return self.data[ragged(self.start[ids], length)], np.append(0, np.cumsum(length))[bounds]
 
+def encode_documents(documents: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Token ids of every text.
 
-def token_digests(documents: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Encode every text, decode its ids again, and describe both.
-
-    One row per document: the id column, n_tokens, ids_sha256 (of the ids as
-    little-endian unsigned 32-bit integers) and decoded_sha256 (of the bytes
-    that the ids stand for). Null and empty texts have no tokens; repeated
-    rows give repeated results; other columns are left out.
+    One row per document: the id column and token_ids, the ids as little-endian
+    unsigned 32-bit integers (``numpy.frombuffer(token_ids, "<u4")``). Null and
+    empty texts have no tokens; repeated rows give repeated results; other
+    columns are left out.
     """
-    coder = ByteBpe(read_ranks(ranks_path))
+    tokens, perfect = read_vocabulary(ranks_path)
+    name = hashlib.sha256(b"\n".join(map(base64.b64encode, tokens))).hexdigest()
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = coder.resident()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = ByteBpe(tokens, perfect, PieceMemory.of_process(name))
         for batch in batches:
-            rows = []
-            for _, _, data, bounds in slices(batch.column(1), SLICE_BYTES):
-                ids, cuts = worker.encode(data, bounds)
-                back, ends = worker.decode(ids, cuts)
-                ids, back = memoryview(ids.astype("<u4").view(np.uint8)), memoryview(back)
-                cuts, ends = cuts.tolist(), ends.tolist()
-                rows += [(b - a, hashlib.sha256(ids[4 * a:4 * b]).hexdigest(), hashlib.sha256(back[c:d]).hexdigest())
-                         for a, b, c, d in zip(cuts, cuts[1:], ends, ends[1:])]
-            counts, first, second = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(first, pa.string()), pa.array(second, pa.string())], names=["id", "n", "i", "d"])
+            for row, end, data, bounds in slices(batch.column(1), SLICE_BYTES):
+                ids, cuts = coder.encode(data, bounds)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], binaries(ids.astype("<u4").view(np.uint8), 4 * cuts)], names=["id", "token_ids"])
 
     source = documents.select(id_column, text_column)
-    kind = source.schema[0].dataType.simpleString()
-    return source.mapInArrow(digest, f"`{id_column}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return source.mapInArrow(encode, f"`{id_column}` {source.schema[0].dataType.simpleString()}, token_ids binary")
+
+
+def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """Add ``decoded``, the bytes that token_ids stand for, to encoded documents."""
+    tokens = read_ranks(ranks_path)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        length = np.array([len(t) for t in tokens], np.int64)
+        start, data = np.cumsum(length) - length, np.frombuffer(b"".join(tokens), np.uint8)
+        for batch in batches:
+            for row, end, raw, bounds in slices(batch.column(1), SLICE_BYTES):
+                ids = raw.view("<u4")
+                size = length[ids]
+                yield pa.RecordBatch.from_arrays(
+                    [*(c[row:end] for c in batch.columns), binaries(data[ragged(start[ids], size)], np.append(0, np.cumsum(size))[bounds // 4])], names=["id", "token_ids", "decoded"])
+
+    kind = encoded.schema[0]
+    return encoded.mapInArrow(decode, f"`{kind.name}` {kind.dataType.simpleString()}, token_ids binary, decoded binary")

@@ -7,11 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from occulake.llm import byte_bpe, language, line_quality, near_texts, near_vectors, quality_rules, repeated_passages, source_mixing, warc_archive
+from occulake.llm import (
+    byte_bpe, fill_in_middle, language, line_quality, near_texts, near_vectors, packed_tokens, quality_rules,
+    repeated_passages, source_mixing, warc_archive, whitening,
+)
 from occulake.session import table_path, work_dir
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
+#: Tokenizer of the packed token files, and the id that ends each document there.
+TOKENIZER, END_ID = "byte_bpe_50k.json", 2
+
 #: Bytes that Spark hands to a Python worker at once. Its own limit of 64 MB
 #: is held several times over in the executor and its workers.
 BATCH_BYTES = 8 << 20
@@ -67,7 +73,9 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again and describe both."""
-    return byte_bpe.token_digests(read(spark, data_dir, "documents"), ranks_path())
+    encoded = byte_bpe.encode_documents(read(spark, data_dir, "documents"), ranks_path())
+    return byte_bpe.decode_documents(encoded, ranks_path()).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +95,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to read each document for a corpus of the same size in which
     small sources weigh more."""
     return source_mixing.mix_sources(read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 main directions of all embeddings, scaled to variance one."""
+    return whitening.whiten(read(spark, data_dir, "embeddings").select("vec_id", whitening.as_whole_numbers("embedding").alias("x")))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as packed token files and list what they hold."""
+    path = work_dir(spark, "packed-tokens")
+    packed_tokens.write_packed(read(spark, data_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    return packed_tokens.token_index(spark, path)
+
+
+def filled_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transform half of the documents, and restore them to prove it lossless."""
+    return fill_in_middle.fill_in_middle(read(spark, data_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))

@@ -65,8 +65,8 @@ def hash_runs(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and the bounds of its rows; null reads as empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """The bytes of a string or binary column and the bounds of its rows; null reads as empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     if not len(column) or bounds[0] == bounds[-1]:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
@@ -123,6 +123,11 @@ def ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(start - before, length) + np.arange(int(length.sum()))
 
 
+def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose rows are the bytes between ``bounds``."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 def signed(hashes: np.ndarray) -> pa.Array:
     """64-bit hashes as Spark's long."""
     return pa.array(np.ascontiguousarray(hashes).view(np.int64))
