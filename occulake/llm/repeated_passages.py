@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,8 +62,8 @@ def _anchors(min_words: int):
                 content = hash_spans(words.hash, first, last + min_words)
                 begin = first - words.first[text]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text + row)), signed(anchor), signed(content), pa.array(begin << 32 | (begin + last - first))],
-                    names=["id", "anchor", "content", "run"])
+                    [*(batch.column(c).take(pa.array(text + row)) for c in (0, 2)), signed(anchor), signed(content), pa.array(begin << 32 | (begin + last - first))],
+                    names=["id", "variant", "anchor", "content", "run"])
     return find
 
 
@@ -72,9 +71,8 @@ def _stretches(min_words: int):
     """Hashes of the stretches of runs whose extent is open."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pc.fill_null(pc.greater(pc.list_value_length(batch.column(2)), 0), False))
             for row, end, data, bounds in slices(batch.column(1)):
-                words, runs = find_words(data, bounds), batch.column(2).slice(row, end - row)
+                words, runs = find_words(data, bounds), batch.column(3).slice(row, end - row)
                 text = np.repeat(np.arange(end - row), runs.value_lengths().to_numpy())
                 run = runs.flatten().to_numpy()
                 begin, count = run >> 32, (run & 0xFFFFFFFF) - (run >> 32) + 1
@@ -82,8 +80,8 @@ def _stretches(min_words: int):
                 text = np.repeat(text, count)
                 first = at + words.first[text]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text + row)), signed(hash_spans(words.hash, first, first + min_words)), pa.array(at << 32 | at)],
-                    names=["id", "stretch", "run"])
+                    [*(batch.column(c).take(pa.array(text + row)) for c in (0, 2)), signed(hash_spans(words.hash, first, first + min_words)), pa.array(at << 32 | at)],
+                    names=["id", "variant", "stretch", "run"])
     return find
 
 
@@ -133,24 +131,31 @@ def remove_repeats(documents: DataFrame, min_words: int = 13, id_column: str = "
     as before; null stays null) and n_words, n_removed and kept_sha256 (of the
     words left, joined by one space), which replace columns of these names. Shorter texts keep all words. Repeats within one
     document stay. Rows that repeat an id count as one document for the
-    comparison; rows without an id are returned whole. Ids are whole numbers.
+    comparison, each cut by its own runs; rows without an id are returned whole. Ids are whole numbers.
     Equality is judged by 64-bit hashes of whole stretches.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    runs = texts.where("id is not null").mapInArrow(_anchors(min_words), "id long, anchor long, content long, run long")
+    key = F.col(id_column).cast("long")
+    # Texts that share an id are told apart by a hash, all others by 0.
+    shared_ids = written(documents.groupBy(key.alias("id")).agg(F.min(F.xxhash64(text_column)).alias("a"), F.max(F.xxhash64(text_column)).alias("b"))
+                         .where("id is not null and a < b").select("id", F.lit(True).alias("shared_id")), "shared-ids")
+    variant = F.when(F.col("shared_id"), F.xxhash64("text")).otherwise(0).alias("variant")
+    texts = documents.select(key.alias("id"), F.col(text_column).alias("text")).where("id is not null").join(shared_ids, "id", "left").select("id", "text", variant)
+    runs = texts.mapInArrow(_anchors(min_words), "id long, variant long, anchor long, content long, run long")
     shared = written(
         runs.groupBy("anchor").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.min("content").alias("a"), F.max("content").alias("b"))
         .where("first_id < last_id").select("anchor", "first_id", (F.col("a") == F.col("b")).alias("alike")), "shared-anchors")
     seeded = written(
-        runs.select("anchor", "id", "run").join(shared, "anchor").where("not alike or id > first_id").select("id", "run", "alike"), "seeded-runs")
+        runs.select("anchor", "id", "variant", "run").join(shared, "anchor").where("not alike or id > first_id").select("id", "variant", "run", "alike"), "seeded-runs")
 
-    open_runs = seeded.where("not alike").groupBy("id").agg(F.collect_list("run").alias("runs"))
-    stretches = written(texts.join(open_runs, "id", "left").select("id", "text", "runs")
-                        .mapInArrow(_stretches(min_words), "id long, stretch long, run long"), "stretches")
+    open_runs = seeded.where("not alike").groupBy("id", "variant").agg(F.collect_list("run").alias("runs"))
+    stretches = written(texts.join(open_runs, ["id", "variant"]).select("id", "text", "variant", "runs")
+                        .mapInArrow(_stretches(min_words), "id long, variant long, stretch long, run long"), "stretches")
     repeated = (stretches.groupBy("stretch").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id"))
-    found = stretches.join(repeated.select("stretch", "first_id"), "stretch").where("id > first_id").select("id", "run")
-    gone = seeded.where("alike").select("id", "run").union(found).groupBy("id").agg(F.collect_list("run").alias("runs"))
+    found = stretches.join(repeated.select("stretch", "first_id"), "stretch").where("id > first_id").select("id", "variant", "run")
+    gone = seeded.where("alike").select("id", "variant", "run").union(found).groupBy("id", "variant").agg(F.collect_list("run").alias("runs"))
     others = [c for c in documents.columns if c not in (text_column, *DIGEST)]
-    joined = documents.withColumn("_key", F.col(id_column).cast("long")).join(gone.toDF("_key", "_runs"), "_key", "left").select(text_column, "_runs", *others)
+    joined = (documents.withColumn("_key", key).join(shared_ids.toDF("_key", "_shared"), "_key", "left")
+              .withColumn("_variant", F.when(F.col("_shared"), F.xxhash64(text_column)).otherwise(0))
+              .join(gone.toDF("_key", "_variant", "_runs"), ["_key", "_variant"], "left").select(text_column, "_runs", *others))
     kinds = T.StructType([joined.schema[text_column], *(joined.schema[c] for c in others), *(T.StructField(c, T.StringType() if c == DIGEST[-1] else T.LongType()) for c in DIGEST)])
     return joined.mapInArrow(_cut(min_words), kinds).select(*[c for c in documents.columns if c not in DIGEST], *DIGEST)
