@@ -6,7 +6,7 @@ any key that moves), drops the target rows whose key is in the batch, adds the
 batch rows, stages the result in a new folder and then overwrites exactly
 those partitions with dynamic partition overwrite. Tables without partitions,
 and whole tables, are written beside the old one and swapped in by name when
-complete. A failed write so leaves the target as it was, and re-running a batch
+complete; a swap that stops halfway is completed by the next access. A failed write so leaves the target as it was, and re-running a batch
 rewrites the same rows (idempotent).
 """
 
@@ -24,10 +24,21 @@ from occulake.session import work_dir
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    """Whether there is a table. If a replacement of it has stopped between its two
+    renames, the new table, which is complete by then, is put in place first."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    if fs.exists(hpath):
+        return True
+    if not fs.exists(hpath.getParent()):
+        return False
+    beside = {st.getPath().getName() for st in fs.listStatus(hpath.getParent())}
+    for name in beside:
+        table, _, version = name.rpartition(".new-")
+        if table == hpath.getName() and f"{table}.replaced-{version}" in beside:
+            _rename(spark, f"{path}.new-{version}", path)
+            return True
+    return False
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -69,7 +80,8 @@ def clustered(df: DataFrame, partition_by: str, keys: Sequence[str] = ()) -> Dat
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 mode: str = "overwrite", keys: Sequence[str] = ()) -> None:
     """Write a table. Overwriting swaps: the old table stays in place until the
-    new one is complete, and is kept beside it under its own name."""
+    new one is complete. It is then kept beside it under a name of its own, or
+    removed if this process has written it as a whole."""
     swap = mode == "overwrite" and table_exists(df.sparkSession, path)
     version = uuid.uuid4().hex[:12]
     w = (clustered(df, partition_by, keys) if partition_by else df).write.mode("append" if swap else mode)
@@ -79,6 +91,15 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
     if swap:
         _rename(df.sparkSession, path, f"{path}.replaced-{version}")
         _rename(df.sparkSession, f"{path}.new-{version}", path)
+        if path in _written_whole:
+            old = df.sparkSession._jvm.org.apache.hadoop.fs.Path(f"{path}.replaced-{version}")
+            old.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(old, True)
+    if mode == "overwrite":
+        _written_whole.add(path)
+
+
+#: Tables whose present content this process has written.
+_written_whole: set[str] = set()
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:

@@ -20,10 +20,12 @@ again with the same ``out_dir`` and ``checkpoint`` resumes where it stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQueryListener
 
 from occulake.functions import parsing as P
 from occulake.operators.latest import latest_per_key
@@ -322,27 +324,55 @@ def stream_latest_state(spark: SparkSession, data_dir: str, out_dir: str | None
                           "available_spaces_int int, ingestion_timestamp string").select(*LATEST_COLUMNS)
 
 
+def _add_up(rows: DataFrame, summary: Callable[[DataFrame], DataFrame], out: str, checkpoint: str) -> None:
+    """Summarise each micro-batch into a folder of its own. The summaries of all
+    batches add up, so rows count however late they arrive, and a batch that is
+    replayed after a restart replaces its own summary."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summary(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+
+
 def stream_topic_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages, errors and bytes per minute of arrival, computed from the stream."""
     out, ckpt = _paths(spark, "stream_metrics", out_dir, checkpoint)
-    raw = B.typed_readings(reading_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
+    raw = reading_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     ok = (F.col("has_valid_timestamp") == 1) & (F.col("has_valid_spaces") == 1) & F.col("location").isNotNull()
     size = sum((F.coalesce(F.octet_length(F.col(c)), F.lit(0)) for c in RAW_READING_FIELDS), F.lit(0))
-    arrived = raw.select(
-        F.date_trunc("minute", P.ingest_timestamp("ingestion_timestamp")).alias("minute_start"),
-        F.when(ok, 0).otherwise(1).alias("_err"), size.cast("long").alias("_bytes"),
-    ).where(F.col("minute_start").isNotNull())
-    agg = arrived.withWatermark("minute_start", "1 hour").groupBy("minute_start").agg(
-        F.count(F.lit(1)).alias("messages"), F.sum("_err").cast("long").alias("error_messages"),
-        F.sum("_bytes").alias("bytes"),
-    ).select("minute_start", "messages", "error_messages",
-             (F.col("error_messages") / F.col("messages")).alias("error_rate"),
+
+    def per_minute(batch: DataFrame) -> DataFrame:
+        return B.typed_readings(batch).groupBy(F.date_trunc("minute", P.ingest_timestamp("ingestion_timestamp")).alias("minute_start")).agg(
+            F.count(F.lit(1)).alias("messages"), F.count_if(~ok).alias("error_messages"), F.sum(size.cast("long")).alias("bytes"))
+
+    _add_up(raw, per_minute, out, ckpt)
+    found = _read_or_empty(spark, out, "minute_start timestamp, messages long, error_messages long, bytes long")
+    return found.where(F.col("minute_start").isNotNull()).groupBy("minute_start").agg(
+        *[F.sum(c).alias(c) for c in ("messages", "error_messages", "bytes")],
+    ).select("minute_start", "messages", "error_messages", (F.col("error_messages") / F.col("messages")).alias("error_rate"),
              (F.col("messages") / 60.0).alias("messages_per_second"), "bytes")
-    _run(agg.writeStream.outputMode("update").option("checkpointLocation", ckpt)
-         .foreachBatch(_upsert_sink(out, ["minute_start"])))
-    return _read_or_empty(spark, out, "minute_start timestamp, messages long, error_messages long, "
-                          "error_rate double, messages_per_second double, bytes long")
+
+
+def stream_partition_balance(spark: SparkSession, data_dir: str, partitions: int = 3, out_dir: str | None = None,
+                             checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """How evenly the messages of each hour of arrival fall on a topic's partitions.
+
+    A message's key is its cleaned location; the key's checksum picks the
+    partition, so a busy location shows as a partition's top key.
+    """
+    out, ckpt = _paths(spark, "stream_balance", out_dir, checkpoint)
+    raw = reading_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+
+    def per_key(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.date_trunc("hour", P.ingest_timestamp("ingestion_timestamp")).alias("hour_start"),
+                             F.coalesce(P.clean_name("location"), F.lit("")).alias("key")).agg(F.count(F.lit(1)).alias("messages"))
+
+    _add_up(raw, per_key, out, ckpt)
+    keys = _read_or_empty(spark, out, "hour_start timestamp, key string, messages long").groupBy("hour_start", "key").agg(F.sum("messages").alias("messages"))
+    found = keys.groupBy("hour_start", (F.crc32(F.encode("key", "UTF-8")) % partitions).cast("int").alias("partition")).agg(
+        F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("keys"), F.max("messages").alias("top_key_messages"))
+    hour = F.sum("messages").over(Window.partitionBy("hour_start"))
+    return found.withColumn("share", F.col("messages") / hour)
 
 
 # --- keyed merge sink ------------------------------------------------------------------
@@ -389,52 +419,56 @@ def stream_merge_sink(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # --- late data ---------------------------------------------------------------------------
 
-LATE_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()), T.StructField("watermark", T.TimestampType()),
-    T.StructField("rows", T.LongType()), T.StructField("late_rows", T.LongType()),
-    T.StructField("max_event_time", T.TimestampType()),
-])
+LATE_SCHEMA = "batch_id long, watermark timestamp, rows long, late_rows long, max_event_time timestamp"
 
 
-def late_data_batch(out: str, delay_hours: int) -> Callable[[DataFrame, int], None]:
-    """Split a micro-batch at the watermark left by the batches before it.
+class BatchLog(StreamingQueryListener):
+    """What the engine reports about each micro-batch of the queries it watches:
+    input rows, rows behind the watermark, and observed metrics."""
 
-    The watermark is the latest event time of earlier batches minus the
-    delay, as in Spark's event-time semantics. On-time rows are appended to
-    ``out/kept``; the per-batch counts go to ``out/stats`` keyed by batch id,
-    so a replayed batch overwrites its own entry.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stats_path = f"{out}/stats"
-        prior = None
-        if table_exists(spark, stats_path):
-            prior = spark.read.parquet(stats_path).where(F.col("batch_id") < batch_id).agg(
-                F.max("max_event_time")).first()[0]
-        ts = F.col("recorded_timestamp")
-        mark = None if prior is None else F.lit(prior) - F.make_interval(hours=F.lit(delay_hours))
-        late = F.lit(False) if mark is None else (ts < mark)
-        tagged = batch.withColumn("_late", late)
-        kept = tagged.where(~F.col("_late")).drop("_late").withColumn("batch_id", F.lit(batch_id))
-        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out}/kept"))
-        counts = tagged.agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late_rows"),
-            F.max("recorded_timestamp").alias("max_event_time"),
-        ).select(F.lit(batch_id).cast("long").alias("batch_id"),
-                 (F.lit(None).cast("timestamp") if mark is None else mark).alias("watermark"),
-                 "rows", "late_rows", "max_event_time")
-        upsert(spark, stats_path, counts, ["batch_id"])
-    return write
+    def __init__(self):
+        self.rows, self.ended = [], Event()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        seen = progress.observedMetrics.get("readings")
+        if progress.numInputRows and seen:
+            mark = progress.eventTime.get("watermark")
+            late = sum(s.numRowsDroppedByWatermark for s in progress.stateOperators)
+            self.rows.append((progress.batchId, None if not mark or mark.startswith("1970") else mark, seen["rows"], late, seen["newest"]))
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.set()
 
 
 def stream_late_data(spark: SparkSession, data_dir: str, delay_hours: int = 24,
                      out_dir: str | None = None, checkpoint: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Count and drop readings behind the event-time watermark, per micro-batch."""
+    """Land readings that arrive before the event-time watermark has passed them;
+    count, per micro-batch, those that the engine dropped as late.
+
+    The watermark follows the newest reading of earlier micro-batches by
+    ``delay_hours``. Exact re-deliveries land once. One row per micro-batch, kept
+    over restarts. A feed that is one file is one micro-batch, without late rows.
+    """
     out, ckpt = _paths(spark, "stream_late", out_dir, checkpoint)
-    rows = gated_stream(reading_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
-    _run(rows.select(*INGEST_COLUMNS).writeStream.option("checkpointLocation", ckpt)
-         .foreachBatch(late_data_batch(out, delay_hours)))
-    return _read_or_empty(spark, f"{out}/stats", LATE_SCHEMA.simpleString()).select(
-        "batch_id", "watermark", "rows", "late_rows", "max_event_time")
+    rows = gated_stream(reading_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)).select(*INGEST_COLUMNS)
+    on_time = (rows.observe("readings", F.count(F.lit(1)).alias("rows"), F.max("recorded_timestamp").alias("newest"))
+               .withWatermark("recorded_timestamp", f"{delay_hours} hours").dropDuplicatesWithinWatermark(["merge_key", "ingestion_timestamp"]))
+    log = BatchLog()
+    spark.streams.addListener(log)
+    try:
+        _append_parquet(on_time, f"{out}/kept", ckpt)
+        log.ended.wait(60)
+    finally:
+        spark.streams.removeListener(log)
+    if log.rows:
+        stats = spark.createDataFrame(log.rows, LATE_SCHEMA.replace("watermark timestamp", "watermark string"))
+        upsert(spark, f"{out}/stats", stats.withColumn("watermark", F.to_timestamp("watermark")), ["batch_id"])
+    return _read_or_empty(spark, f"{out}/stats", LATE_SCHEMA)

@@ -127,12 +127,12 @@ def test_alerts_and_retention(spark, feed, tmp_path, tiny):
     assert kept.count() == raw.where(B.P.reading_timestamp("timestamp") >= since).count()
 
 
-def test_late_rows_are_counted_per_batch(spark, feed, tmp_path):
+def test_late_rows_are_counted_per_batch(spark, feed, tmp_path, gated):
     stats = _run_twice(feed, tmp_path, lambda **k: J.stream_late_data(
         spark, delay_hours=1, max_files_per_trigger=1, **k)).orderBy("batch_id").collect()
-    assert [r["batch_id"] for r in stats] == [0, 1, 2]
+    assert len(stats) == 3 and sum(r["rows"] for r in stats) == gated.count()
     assert stats[0]["late_rows"] == 0 and stats[0]["watermark"] is None
-    assert sum(r["rows"] for r in stats) > 0
+    assert sum(r["late_rows"] for r in stats) > 0
 
 
 def test_a_table_folder_streams_like_a_single_file(spark, feed, tiny, tmp_path):
