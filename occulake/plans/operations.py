@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from occulake.functions import parsing as P
 from occulake.functions import rules as R
 from occulake.functions.rounding import round_ratio
-from occulake.session import prepare
+from occulake.operators.merge import write_table
+from occulake.session import prepare, work_dir
 from occulake.sources.tables import RUN_EVENT, read_table
 
 
@@ -79,8 +80,11 @@ def log_summary(lines: DataFrame) -> DataFrame:
         F.broadcast(bad.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
-def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_summary(_t(spark, data_dir, "run_events"))
+def run_log_summary(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Summarise the run log; lines that cannot be read go to a table of their own."""
+    lines = _t(spark, data_dir, "run_events")
+    write_table(quarantined_lines(lines), quarantine or work_dir(spark, "unreadable-lines"))
+    return log_summary(lines)
 
 
 def tail(lines: DataFrame, n: int = 20, pipeline: str | None = None) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from occulake.functions import parsing as P
 from occulake.functions import rules as R
 from occulake.functions.rounding import round_ratio
+from occulake.operators.merge import write_table
 from occulake.plans import gold as G
 from occulake.plans.marts import legacy_parking_insights
 from occulake.plans.silver import silver_inputs
-from occulake.session import AS_OF_DEFAULT, prepare
+from occulake.session import AS_OF_DEFAULT, prepare, work_dir
 from occulake.sources.tables import INPUT_TABLES, read_as_landed, read_table
 
 PASS_COMPLETENESS = 0.95
@@ -323,38 +324,36 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- layer check suite --------------------------------------------------------------
 
+#: A day with fewer facts of a location is sparse.
+SPARSE_DAY = 6
+
 FACT_CATEGORIES = ["transport_hub", "city_center", "recreational", "residential"]
 
 
+def suite_rules(as_of: str = AS_OF_DEFAULT) -> dict[str, dict[str, Column]]:
+    """What makes a single row fail a check of the suite, by table and check."""
+    lat, lon, hour = F.col("latitude_double"), F.col("longitude_double"), F.col("recorded_hour")
+    score, category = F.col("overall_performance_score"), F.col("location_category")
+    return {
+        "bronze": {
+            "bronze_null_fields": F.col("location").isNull() | F.col("recorded_timestamp").isNull() | F.col("available_spaces_int").isNull(),
+            "bronze_coordinate_range": (lat.isNotNull() & ~lat.between(50, 75)) | (lon.isNotNull() & ~lon.between(0, 30)),
+            "bronze_future": F.col("recorded_timestamp") > F.to_timestamp(F.lit(as_of)) + F.expr("INTERVAL 1 HOUR")},
+        "facts": {"facts_peak_mismatch": F.col("is_peak_hour") != (hour.between(7, 9) | hour.between(16, 19))},
+        "locations": {"locations_bad_category": ~category.isin(FACT_CATEGORIES) | category.isNull()},
+        "report": {"report_score_range": score.isNotNull() & ~score.between(0, 100)},
+    }
+
+
 def check_suite(bronze: DataFrame, locations: DataFrame, facts: DataFrame, report: DataFrame,
                 as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Failure counts of the layer checks; one scan per table where possible."""
-    as_of_ts = F.to_timestamp(F.lit(as_of))
-    lat, lon = F.col("latitude_double"), F.col("longitude_double")
-    b = bronze.agg(
-        F.count_if(F.col("location").isNull() | F.col("recorded_timestamp").isNull()
-                   | F.col("available_spaces_int").isNull()).alias("bronze_null_fields"),
-        F.count_if((lat.isNotNull() & ~lat.between(50, 75))
-                   | (lon.isNotNull() & ~lon.between(0, 30))).alias("bronze_coordinate_range"),
-        F.count_if(F.col("recorded_timestamp") > as_of_ts + F.expr("INTERVAL 1 HOUR"))
-        .alias("bronze_future"),
-    )
-    dup = bronze.groupBy("merge_key").count().agg(
-        F.count_if(F.col("count") >= 2).alias("bronze_duplicate_key"))
-    orphan = facts.join(locations.select("location_key"), "location_key", "left_anti").agg(
-        F.count(F.lit(1)).alias("facts_orphan"))
-    h = F.col("recorded_hour")
-    expected_peak = h.between(7, 9) | h.between(16, 19)
-    fact_checks = facts.agg(
-        F.count_if(F.col("is_peak_hour") != expected_peak).alias("facts_peak_mismatch"))
-    sparse = facts.groupBy("location_key", "recorded_date").count().agg(
-        F.count_if(F.col("count") < 6).alias("facts_sparse_day"))
-    cats = locations.agg(F.count_if(~F.col("location_category").isin(FACT_CATEGORIES)
-                                    | F.col("location_category").isNull())
-                         .alias("locations_bad_category"))
-    rep = report.agg(F.count_if(F.col("overall_performance_score").isNotNull()
-                                & ~F.col("overall_performance_score").between(0, 100))
-                     .alias("report_score_range"))
+    rules = suite_rules(as_of)
+    count = lambda frame, name: frame.agg(*[F.count_if(fails).alias(check) for check, fails in rules[name].items()])
+    b, fact_checks, cats, rep = count(bronze, "bronze"), count(facts, "facts"), count(locations, "locations"), count(report, "report")
+    dup = bronze.groupBy("merge_key").count().agg(F.count_if(F.col("count") >= 2).alias("bronze_duplicate_key"))
+    orphan = facts.join(locations.select("location_key"), "location_key", "left_anti").agg(F.count(F.lit(1)).alias("facts_orphan"))
+    sparse = facts.groupBy("location_key", "recorded_date").count().agg(F.count_if(F.col("count") < SPARSE_DAY).alias("facts_sparse_day"))
     # (frame, [(check, layer), ...]): each one-row frame is scanned once.
     layout = [
         (dup, [("bronze_duplicate_key", "bronze")]),
@@ -416,31 +415,35 @@ def dq_label_checks(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAU
     return label_checks(bronze, G.performance_report(facts, locations))
 
 
-def consistency_checks(bronze: DataFrame, locations: DataFrame, facts: DataFrame, report: DataFrame, insights: DataFrame,
-                       as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """Rows outside time bounds and value ranges, without a score, or with labels
-    that their own measures contradict; one scan per table. Nulls fail no comparison."""
+def consistency_rules(as_of: str = AS_OF_DEFAULT) -> dict[str, dict[str, Column]]:
+    """What makes a row inconsistent, by table and check. Nulls fail no comparison."""
     now, read = F.to_timestamp(F.lit(as_of)), F.col("recorded_timestamp")
     before = lambda hours: read < now - F.make_interval(hours=F.lit(hours))
     outside = lambda c, low, high: ~F.col(c).between(low, high)
     mean, status, advice = F.col("avg_utilization_pct"), F.col("utilization_status"), F.col("operational_recommendation")
     demand, rate = F.col("recommendation"), F.col("avg_utilization_rate")
-    layout = []
-    for layer, frame, checks in [
-        ("bronze", bronze, {"too_old": read < F.to_timestamp(F.lit(FEED_START)), "stale": before(24), "negative_spaces": F.col("available_spaces_int") < 0}),
-        ("facts", facts, {"future": read > now + F.make_interval(hours=F.lit(1)), "old": before(30 * 24),
-                          "utilization_range": outside("utilization_percentage", 0, 150)}),
-        ("locations", locations, {"bounds": outside("latitude", 58, 60) | outside("longitude", 5, 6), "capacity": outside("estimated_capacity", 1, 2000)}),
-        ("report", report, {
-            "status": ((status == "Critical - At Capacity") & (mean < 90)) | ((status == "Moderate - Good Utilization") & (mean >= 90)),
-            "recommendation": ((advice == "Consider Capacity Expansion") & (F.col("at_capacity_count") == 0))
+    return {
+        "bronze": {"bronze_too_old": read < F.to_timestamp(F.lit(FEED_START)), "bronze_stale": before(24), "bronze_negative_spaces": F.col("available_spaces_int") < 0},
+        "facts": {"facts_future": read > now + F.make_interval(hours=F.lit(1)), "facts_old": before(30 * 24),
+                  "facts_utilization_range": outside("utilization_percentage", 0, 150)},
+        "locations": {"locations_bounds": outside("latitude", 58, 60) | outside("longitude", 5, 6), "locations_capacity": outside("estimated_capacity", 1, 2000)},
+        "report": {
+            "report_status": ((status == "Critical - At Capacity") & (mean < 90)) | ((status == "Moderate - Good Utilization") & (mean >= 90)),
+            "report_recommendation": ((advice == "Consider Capacity Expansion") & (F.col("at_capacity_count") == 0))
             | ((advice == "Address Peak Hour Constraints") & (F.col("peak_constraint_count") == 0)),
-            "incomplete": F.col("overall_performance_score").isNull()}),
-        ("insights", insights, {"recommendation": ((demand == "High Demand - Consider Expansion") & (rate < 80))
-                                | ((demand == "Very Low Demand - Strategic Review Needed") & (rate > 40))}),
-    ]:
-        counts = frame.agg(*[F.count_if(fails).alias(f"{layer}_{name}") for name, fails in checks.items()])
-        layout.append((counts, [(c, layer) for c in counts.columns]))
+            "report_incomplete": F.col("overall_performance_score").isNull()},
+        "insights": {"insights_recommendation": ((demand == "High Demand - Consider Expansion") & (rate < 80))
+                     | ((demand == "Very Low Demand - Strategic Review Needed") & (rate > 40))},
+    }
+
+
+def consistency_checks(bronze: DataFrame, locations: DataFrame, facts: DataFrame, report: DataFrame, insights: DataFrame,
+                       as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Rows outside time bounds and value ranges, without a score, or with labels
+    that their own measures contradict; one scan per table."""
+    frames = {"bronze": bronze, "locations": locations, "facts": facts, "report": report, "insights": insights}
+    layout = [(frames[layer].agg(*[F.count_if(fails).alias(name) for name, fails in checks.items()]), [(name, layer) for name in checks])
+              for layer, checks in consistency_rules(as_of).items()]
     failed = F.col("failures") > 0
     return _check_rows(layout).withColumns({"should_warn": failed, "should_error": failed})
 
@@ -448,3 +451,44 @@ def consistency_checks(bronze: DataFrame, locations: DataFrame, facts: DataFrame
 def dq_consistency_checks(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     bronze, locations, facts = silver_inputs(spark, data_dir, as_of)
     return consistency_checks(bronze, locations, facts, G.performance_report(facts, locations), legacy_parking_insights(spark, data_dir), as_of)
+
+
+#: What identifies a row of each table, and the values that its checks look at.
+RECORDS = {
+    "bronze": ("merge_key", ["location", "recorded_timestamp", "available_spaces_int", "latitude_double", "longitude_double"]),
+    "facts": ("occupancy_key", ["recorded_timestamp", "utilization_percentage", "is_peak_hour"]),
+    "locations": ("location_key", ["location_category", "latitude", "longitude", "estimated_capacity"]),
+    "report": (None, ["avg_utilization_pct", "utilization_status", "operational_recommendation", "at_capacity_count", "peak_constraint_count", "overall_performance_score"]),
+}
+
+
+def failing_rows(bronze: DataFrame, locations: DataFrame, facts: DataFrame, report: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """The record behind every failure of the suite and the consistency checks.
+
+    One row per check and record, with the record's values as JSON. A table is
+    scanned once for all checks of single rows.
+    """
+    day = F.concat_ws("_", "location_key", F.col("recorded_date").cast("string"))
+    frames = {"bronze": bronze, "facts": facts, "locations": locations.withColumn("recorded_date", F.lit(None).cast("date")), "report": report}
+    alone, related = suite_rules(as_of), consistency_rules(as_of)
+    parts = []
+    for layer, (key, values) in RECORDS.items():
+        failed = F.array_compact(F.array(*[F.when(fails, F.lit(name)) for name, fails in (alone[layer] | related[layer]).items()]))
+        parts.append(frames[layer].select(F.explode(failed).alias("check_name"), (F.col(key) if key else day).alias("record_key"), "recorded_date",
+                                          F.to_json(F.struct(*values)).alias("detail")))
+    note = lambda name, key, text: (F.lit(name).alias("check_name"), key.alias("record_key"), "recorded_date", text.alias("detail"))
+    times = F.format_string("%d rows", "count")
+    parts.append(bronze.groupBy("merge_key").agg(F.count(F.lit(1)).alias("count"), F.min("recorded_date").alias("recorded_date"))
+                 .where("count > 1").select(*note("bronze_duplicate_key", F.col("merge_key"), times)))
+    parts.append(facts.groupBy("location_key", "recorded_date").count().where(F.col("count") < SPARSE_DAY).select(*note("facts_sparse_day", day, times)))
+    parts.append(facts.join(locations.select("location_key"), "location_key", "left_anti").select(*note("facts_orphan", F.col("occupancy_key"), F.col("location_key"))))
+    return _union(parts)
+
+
+def dq_failing_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT, target: str | None = None) -> DataFrame:
+    """Write the failing rows, one partition per check, and return them."""
+    bronze, locations, facts = silver_inputs(spark, data_dir, as_of, also=["merge_key", "recorded_date"])
+    found = failing_rows(bronze, locations, facts, G.performance_report(facts, locations), as_of)
+    target = target or work_dir(spark, "failing-rows")
+    write_table(found, target, "check_name")
+    return spark.read.schema(found.schema).parquet(target).select(*found.columns)

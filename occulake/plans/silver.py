@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from occulake.functions import parsing as P
 from occulake.functions import rules as R
 from occulake.functions.rounding import round_ratio
-from occulake.operators.merge import materialize, upsert
+from occulake.operators.merge import materialize, write_table
 from occulake.plans.bronze import bronze_table
 from occulake.session import AS_OF_DEFAULT, checkpoint_root, prepare, work_dir
 from occulake.sources.tables import read_raw_readings
@@ -186,15 +186,15 @@ FACT_SCHEMA = T.StructType([
 
 
 def load_locations(spark: SparkSession, locations: DataFrame, target: str) -> None:
-    upsert(spark, target, locations.select(*[f.name for f in LOCATION_SCHEMA.fields]),
-           ["location_key"])
+    """Replace the location table. A place that no longer passes the gate leaves it,
+    as after a fresh load."""
+    write_table(locations.select(*[f.name for f in LOCATION_SCHEMA.fields]), target)
 
 
 def load_facts(spark: SparkSession, facts: DataFrame, target: str) -> None:
-    """Upsert facts by place and time. The free spaces are part of a fact's own
-    key, so that key would leave the old fact beside a corrected one."""
-    upsert(spark, target, facts.select(*[f.name for f in FACT_SCHEMA.fields]),
-           ["location_key", "recorded_timestamp"], partition_by="recorded_date")
+    """Replace the facts of all bronze readings. An upsert by key would leave the old
+    fact beside a corrected one, and those of places that have left."""
+    write_table(facts.select(*[f.name for f in FACT_SCHEMA.fields]), target, "recorded_date")
 
 
 def read_locations(spark: SparkSession, path: str) -> DataFrame:
@@ -223,7 +223,7 @@ def silver_inputs(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT
 
 def silver_locations(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
                      target: str | None = None) -> DataFrame:
-    """Build the location entity table and upsert it by location key."""
+    """Build the location entity table and write it."""
     _, locations, _ = silver_inputs(spark, data_dir, as_of)
     target = target or work_dir(spark, "silver_locations")
     load_locations(spark, locations, target)
@@ -232,7 +232,7 @@ def silver_locations(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFA
 
 def silver_occupancy_facts(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
                            target: str | None = None) -> DataFrame:
-    """Build occupancy facts and upsert them, partitioned by date."""
+    """Build occupancy facts and write them, partitioned by date."""
     _, _, facts = silver_inputs(spark, data_dir, as_of)
     target = target or work_dir(spark, "silver_facts")
     load_facts(spark, facts, target)

@@ -71,6 +71,12 @@ def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_landing_folder(spark: SparkSession, folder: str, rejects: str) -> DataFrame:
+    """Rows of all readable files; the others are listed in the table ``rejects``."""
+    rejected_files(spark, folder).write.parquet(rejects)
+    return read_landing_folder(spark, folder)
+
+
 JSON_FEED_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in RAW_READING_FIELDS]
     + [T.StructField("_corrupt_record", T.StringType())]
