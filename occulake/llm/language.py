@@ -79,8 +79,8 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str], labels: list[str], passes: int = PASSES, seed: int = 5) -> LanguageModel:
-    """Fit on whole texts and, in each pass, on a random piece of every text, so
-    that short texts are learned too."""
+    """Fit in turn on every whole text and on a random piece of each, of any
+    length, so that short texts are learned too."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
@@ -91,24 +91,27 @@ def train(texts: list[str], labels: list[str], passes: int = PASSES, seed: int =
     embedding = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
     output, bias = np.zeros((WIDTH, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     steps, step = passes * len(codes), 0
-    for _ in range(passes):
+    for turn in range(passes):
         for i in rng.permutation(len(codes)):
             step += 1
             if apart[i]:
                 continue
-            size = int(np.exp(rng.uniform(np.log(12), np.log(2000))))
+            size = int(np.exp(rng.uniform(np.log(12), np.log(max(13, len(codes[i])))))) if turn % 2 else len(codes[i])
             at = rng.integers(0, max(1, len(codes[i]) - size + 1))
             bucket = np.concatenate(subwords(codes[i][at:at + size]))
             if not len(bucket):
                 continue
-            mean = embedding[bucket].mean(axis=0)
+            count = np.bincount(bucket)
+            used = np.flatnonzero(count)
+            share = (count[used] / len(bucket)).astype(np.float32)
+            mean = share @ embedding[used]
             error = softmax(mean @ output + bias)
             error[target[i]] -= 1
             rate = 0.5 * (1 - step / (steps + 1))
             back = output @ error
             output -= rate * np.outer(mean, error)
             bias -= 0.01 * rate * error
-            np.add.at(embedding, bucket, -rate / len(bucket) * 20 * back)
+            embedding[used] -= rate * 20 * np.outer(share, back)
     model = LanguageModel(languages, embedding @ output, bias)
     held = [i for i in np.flatnonzero(apart) if len(codes[i])]
     if held:

@@ -10,8 +10,7 @@ to the tokens left.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +19,6 @@ from occulake.llm.staging import written
 
 LEVELS = ("domain", "lang", "source")
 
-#: Leaves whose totals may come to the driver; more raise an error.
-MOST_LEAVES = 200_000
-
 #: A branch's weight is its tokens to this power unless weights are given:
 #: below 1, small branches get more than their share.
 DAMPING = 0.7
@@ -41,37 +37,33 @@ def length_domain(tokens: Column) -> Column:
     return F.when(tokens < 100, "note").when(tokens < 1000, "article").otherwise("long read")
 
 
-def share_out(budget: float, weights: Sequence[float], room: Sequence[float]) -> list[float]:
-    """Split a budget by weight; what exceeds one's room goes to the others."""
-    given, open_ = [0.0] * len(room), {i for i in range(len(room)) if weights[i] > 0}
-    while open_ and budget > 1e-9:
-        total = sum(weights[i] for i in open_)
-        full = {i for i in open_ if room[i] <= budget * weights[i] / total}
-        if not full:
-            for i in open_:
-                given[i] = budget * weights[i] / total
-            break
-        for i in full:
-            given[i] = room[i]
-        budget -= sum(room[i] for i in full)
-        open_ -= full
-    return given
-
-
-def leaf_budgets(leaves: Mapping[tuple, int], budget: float, epochs: float, weight: Callable[[tuple, int], float]) -> dict[tuple, float]:
-    """Tokens for each leaf (a path in the tree and its tokens), top down."""
-    tokens, children = defaultdict(int), defaultdict(set)
-    for path, n in leaves.items():
-        for depth in range(len(path) + 1):
-            tokens[path[:depth]] += n
-            if depth:
-                children[path[:depth - 1]].add(path[:depth])
-    given = {(): min(budget, epochs * tokens[()])}
-    for depth in range(max(map(len, leaves), default=0)):
-        for node in [n for n in given if len(n) == depth]:
-            below = sorted(children[node], key=repr)
-            given.update(zip(below, share_out(given[node], [weight(c, tokens[c]) for c in below], [epochs * tokens[c] for c in below])))
-    return {path: given.get(path, 0.0) for path in leaves}
+def share_out(branches: DataFrame) -> DataFrame:
+    """Split each parent's ``budget`` over its branches by ``weight``, as (node, given).
+
+    What exceeds a branch's ``room`` goes to its siblings: in the order of room per
+    weight, branches are full until one has more room than its share of the rest.
+    """
+    siblings = Window.partitionBy("parent")
+    line = siblings.orderBy(F.col("ratio").asc_nulls_last(), "node")
+    before = F.coalesce(F.sum("room").over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    rest = F.sum("weight").over(line.rowsBetween(0, Window.unboundedFollowing))
+    level = F.when(F.col("weight") > 0, (F.col("budget") - before) / F.nullif(rest, F.lit(0.0)))
+    return (branches.withColumn("ratio", F.when(F.col("weight") > 0, F.col("room") / F.nullif("weight", F.lit(0.0))))
+            .withColumn("level", level).withColumn("level", F.max(F.when(F.col("ratio") > F.col("level"), F.col("level"))).over(siblings))
+            .select("node", F.when(F.col("weight") > 0, F.least("room", F.col("level") * F.col("weight"))).otherwise(0.0).alias("given")))
+
+
+def leaf_budgets(leaves: DataFrame, depth: int, budget: float, epochs: float, weights: Mapping[tuple, float] | None = None) -> DataFrame:
+    """Tokens for each leaf (path array<string>, tokens) of a tree, level by level, as (path, given)."""
+    own = leaves.sparkSession.createDataFrame([(list(path), float(w)) for path, w in (weights or {}).items()], "node array<string>, own double")
+    given = leaves.agg(F.sum("tokens").alias("n")).select(
+        F.array().cast("array<string>").alias("parent"), F.least(F.lit(float(budget)), F.coalesce(F.col("n") * float(epochs), F.lit(0.0))).alias("budget"))
+    for level in range(1, depth + 1):
+        branches = (leaves.groupBy(F.slice("path", 1, level).alias("node")).agg(F.sum("tokens").alias("tokens")).join(own, "node", "left")
+                    .select("node", F.slice("node", 1, level - 1).alias("parent"), (F.col("tokens") * float(epochs)).alias("room"),
+                            F.coalesce("own", F.pow("tokens", F.lit(DAMPING))).alias("weight")))
+        given = share_out(branches.join(given, "parent")).toDF("parent", "budget")
+    return given.toDF("path", "given")
 
 
 def mix_sources(documents: DataFrame, budget: float | None = None, budget_share: float = 1.0, epochs: int = 4,
@@ -93,30 +85,24 @@ def mix_sources(documents: DataFrame, budget: float | None = None, budget_share:
     absent = {c: length_domain(F.col("_tokens")) if c == "domain" else F.lit(None).cast("string") for c in levels if c not in documents.columns}
     sized = written(texts.withColumns(absent).select("_id", "_tokens", *levels), "document-sizes")
 
-    leaves = sized.groupBy(*levels).agg(F.sum("_tokens").alias("_tokens")).limit(MOST_LEAVES + 1).collect()
-    if len(leaves) > MOST_LEAVES:
-        raise ValueError(f"more than {MOST_LEAVES} leaves: mix by coarser levels")
-    total = {tuple(r[c] for c in levels): r["_tokens"] for r in leaves}
-    budget = budget_share * sum(total.values()) if budget is None else budget
-    given = leaf_budgets(total, budget, epochs, lambda path, n: (weights or {}).get(path, n**DAMPING))
-    plan = []
-    for leaf, (path, n) in enumerate(total.items()):
-        whole = min(epochs, int((given[path] + 1e-6) // n)) if n else int(budget > 0)
-        plan.append((*path, leaf, whole, int(given[path] + 1e-6) - whole * n))
-    names = [f"_{i}" for i in range(len(levels))]
-    plan = documents.sparkSession.createDataFrame(plan, ", ".join(f"{c} string" for c in names) + ", leaf int, whole long, rest long")
-
-    placed = (sized.join(F.broadcast(plan), [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(levels, names)])
+    leaves = written(sized.groupBy(F.array(*levels).alias("path")).agg(F.sum("_tokens").alias("tokens")), "leaves")
+    budget = budget_share * (leaves.agg(F.sum("tokens")).first()[0] or 0) if budget is None else budget
+    whole = F.when(F.col("tokens") > 0, F.least(F.lit(epochs), F.floor((F.col("given") + 1e-6) / F.nullif("tokens", F.lit(0))))).otherwise(int(budget > 0)).cast("long")
+    plan = written(leaves.join(leaf_budgets(leaves, len(levels), budget, epochs, weights), "path").withColumn("whole", whole)
+                   .select("path", F.monotonically_increasing_id().alias("leaf"), "whole",
+                           (F.floor(F.col("given") + 1e-6) - F.col("whole") * F.col("tokens")).alias("rest")), "leaf-plan")
+
+    placed = (sized.withColumn("path", F.array(*levels)).join(plan, "path").drop("path")
               .withColumn("place", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "whole", "_id"), 1)))
     # The prefix ends in one of a leaf's 4,096 ranges of places; only that one is
     # looked at document by document.
     places = placed.where("rest > 0").groupBy("leaf", "rest", F.shiftright("place", 63 - _RANGE_BITS).alias("range"))
     running = lambda order: F.sum("_tokens").over(Window.partitionBy("leaf").orderBy(order))
-    edge = (places.agg(F.sum("_tokens").alias("_tokens")).withColumn("sum", running("range")).where("sum > rest")
-            .groupBy("leaf").agg(F.min("range").alias("range"), F.min(F.col("sum") - F.col("_tokens")).alias("before")))
-    last = (placed.where("rest > 0").join(F.broadcast(edge), "leaf").where(F.shiftright("place", 63 - _RANGE_BITS) == F.col("range"))
+    edge = written(places.agg(F.sum("_tokens").alias("_tokens")).withColumn("sum", running("range")).where("sum > rest")
+            .groupBy("leaf").agg(F.min("range").alias("range"), F.min(F.col("sum") - F.col("_tokens")).alias("before")), "leaf-edges")
+    last = written(placed.where("rest > 0").join(edge, "leaf").where(F.shiftright("place", 63 - _RANGE_BITS) == F.col("range"))
             .groupBy("leaf", "rest", "before", "place").agg(F.sum("_tokens").alias("_tokens")).withColumn("sum", running("place"))
-            .where("before + sum > rest").groupBy("leaf").agg(F.min("place").alias("end")))
+            .where("before + sum > rest").groupBy("leaf").agg(F.min("place").alias("end")), "leaf-ends")
     extra = (F.col("rest") > 0) & (F.col("place") < F.coalesce("end", F.lit((1 << 63) - 1)))
-    return (placed.join(F.broadcast(last), "leaf", "left")
+    return (placed.join(last, "leaf", "left")
             .select(F.col("_id").alias(id_column), *levels, F.col("_tokens").alias("n_tokens"), (F.col("whole") + extra.cast("long")).alias("copies")))

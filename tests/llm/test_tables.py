@@ -64,14 +64,43 @@ def test_components(spark):
     assert found == {**{i: 10 for i in range(10, 41)}, 1: 1, 2: 1, 50: 1, **{i: 100 for i in range(100, 400)}}
 
 
-def test_shortage_goes_to_siblings_first():
-    leaves = {("web", "en"): 1000, ("web", "de"): 10, ("books", "en"): 1000}
-    given = source_mixing.leaf_budgets(leaves, 600, 1, lambda path, n: 1)
+def _budgets(spark, leaves, budget, epochs, weights=None):
+    depth = len(next(iter(leaves)))
+    frame = spark.createDataFrame([(list(path), n) for path, n in leaves.items()], "path array<string>, tokens long")
+    return {tuple(r.path): r.given for r in source_mixing.leaf_budgets(frame, depth, budget, epochs, weights).collect()}
+
+
+def test_shortage_goes_to_siblings_first(spark):
+    even = {(a, *b): 1 for a in ("web", "books") for b in ((), ("en",), ("de",))}
+    given = _budgets(spark, {("web", "en"): 1000, ("web", "de"): 10, ("books", "en"): 1000}, 600, 1, even)
     assert given == {("web", "en"): 290, ("web", "de"): 10, ("books", "en"): 300}
-    given = source_mixing.leaf_budgets({("web", "en"): 20, ("web", "de"): 10, ("books", "en"): 1000}, 600, 2, lambda path, n: 1)
+    given = _budgets(spark, {("web", "en"): 20, ("web", "de"): 10, ("books", "en"): 1000}, 600, 2, even)
     assert given == {("web", "en"): 40, ("web", "de"): 20, ("books", "en"): 540}
 
 
+def _poured(budget, room, weight):
+    """Pour a budget over branches in rounds; the full ones leave."""
+    given, left = dict.fromkeys(room, 0.0), {k for k in room if weight[k] > 0}
+    while left:
+        level = (budget - sum(given[k] for k in room if k not in left)) / sum(weight[k] for k in left)
+        full = {k for k in left if room[k] <= level * weight[k]}
+        given.update({k: room[k] for k in full} or {k: level * weight[k] for k in left})
+        if not full:
+            break
+        left -= full
+    return given
+
+
+def test_budgets_equal_pouring_in_rounds(spark):
+    rng = np.random.default_rng(3)
+    leaves = {(None if i == 0 else f"s{i}",): int(n) for i, n in enumerate(rng.integers(0, 5000, 300))}
+    weights = {path: float(w) for path, w in zip(leaves, rng.integers(0, 4, 300))}
+    for budget in (0, 1000, 300_000, 10_000_000):
+        given = _budgets(spark, leaves, budget, 2, weights)
+        expected = _poured(min(budget, 2 * sum(leaves.values())), {k: 2.0 * n for k, n in leaves.items()}, weights)
+        assert given.keys() == expected.keys() and all(abs(given[k] - expected[k]) < 1e-6 for k in given)
+
+
 def test_mix_meets_budgets(spark):
     rows = [(i, "w " * (1 + i % 7), "en" if i % 5 else None, "big" if i % 3 else "small", 1) for i in range(3000)] + [(9000, None, "en", "big", 1)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_tokens int")
