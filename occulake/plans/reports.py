@@ -15,7 +15,7 @@ from occulake.functions.rounding import round_ratio, units
 from occulake.plans import bronze as B
 from occulake.plans import gold as G
 from occulake.plans.silver import silver_inputs
-from occulake.session import AS_OF_DEFAULT, prepare
+from occulake.session import AS_OF_DEFAULT, TABLES_SETTING, prepare
 from occulake.sources.tables import read_raw_readings
 
 
@@ -247,8 +247,17 @@ def expansion_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bronze(spark: SparkSession, data_dir: str, since: Column | None = None, until: Column | None = None) -> DataFrame:
+    """Bronze of a span of time: the refreshed table if the session names one, else built."""
     prepare(spark)
-    return B.bronze_table(read_raw_readings(spark, data_dir), since, until)
+    root = spark.conf.get(TABLES_SETTING, None)
+    if not root:
+        return B.bronze_table(read_raw_readings(spark, data_dir), since, until)
+    bronze = B.read_bronze(spark, f"{root}/bronze_readings_load")
+    if since is not None:
+        bronze = bronze.where((F.col("recorded_date") >= F.to_date(since)) & (F.col("recorded_timestamp") >= since))
+    if until is not None:
+        bronze = bronze.where((F.col("recorded_date") <= F.to_date(until)) & (F.col("recorded_timestamp") <= until))
+    return bronze
 
 
 def window_average_spaces(spark: SparkSession, data_dir: str, day: str = "2025-10-15",

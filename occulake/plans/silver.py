@@ -18,8 +18,8 @@ from occulake.functions import parsing as P
 from occulake.functions import rules as R
 from occulake.functions.rounding import round_ratio
 from occulake.operators.merge import materialize, write_table
-from occulake.plans.bronze import bronze_table
-from occulake.session import AS_OF_DEFAULT, checkpoint_root, prepare, work_dir
+from occulake.plans.bronze import bronze_table, read_bronze
+from occulake.session import AS_OF_DEFAULT, TABLES_SETTING, checkpoint_root, prepare, work_dir
 from occulake.sources.tables import read_raw_readings
 
 LOCATION_COLUMNS = [
@@ -206,6 +206,21 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def silver_inputs(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT, also: Sequence[str] = ()):
+    """Bronze, locations and facts for a report.
+
+    If the session names a folder of refreshed tables (``TABLES_SETTING``), they
+    are read from there as they are, and ``data_dir`` and ``as_of`` are not looked
+    at; else they are built from the raw readings of ``data_dir``.
+    """
+    prepare(spark)
+    root = spark.conf.get(TABLES_SETTING, None)
+    if not root:
+        return build_silver(spark, data_dir, as_of, also)
+    return (read_bronze(spark, f"{root}/bronze_readings_load").select(*SOURCE_COLUMNS, *also),
+            read_locations(spark, f"{root}/silver_locations"), read_facts(spark, f"{root}/silver_occupancy_facts"))
+
+
+def build_silver(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT, also: Sequence[str] = ()):
     """Bronze, locations and facts over the raw readings of ``data_dir``.
 
     The bronze columns that locations and facts are made of, and those in
@@ -224,7 +239,7 @@ def silver_inputs(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT
 def silver_locations(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
                      target: str | None = None) -> DataFrame:
     """Build the location entity table and write it."""
-    _, locations, _ = silver_inputs(spark, data_dir, as_of)
+    _, locations, _ = build_silver(spark, data_dir, as_of)
     target = target or work_dir(spark, "silver_locations")
     load_locations(spark, locations, target)
     return read_locations(spark, target)
@@ -233,7 +248,7 @@ def silver_locations(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFA
 def silver_occupancy_facts(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
                            target: str | None = None) -> DataFrame:
     """Build occupancy facts and write them, partitioned by date."""
-    _, _, facts = silver_inputs(spark, data_dir, as_of)
+    _, _, facts = build_silver(spark, data_dir, as_of)
     target = target or work_dir(spark, "silver_facts")
     load_facts(spark, facts, target)
     return read_facts(spark, target)

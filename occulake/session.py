@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 AS_OF_DEFAULT = "2025-12-01 00:00:00"
 
+#: Session setting: the folder of a finished refresh, whose tables reports then read.
+TABLES_SETTING = "occulake.tables.dir"
+
 
 def build_session(master: str = "local[*]", app_name: str = "occulake",
                   shuffle_partitions: int = 8) -> SparkSession:
