@@ -167,7 +167,6 @@ def quality_audit(raw: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     agg = t.agg(
         n.alias("total_records_received"),
         F.count_distinct("merge_key").alias("unique_records"),
-        F.count_distinct("location").alias("unique_locations"),
         F.sum("has_valid_timestamp").cast("long").alias("valid_timestamp_records"),
         F.sum("has_valid_spaces").cast("long").alias("valid_spaces_records"),
         F.sum("has_valid_coordinates").cast("long").alias("valid_coordinates_records"),
@@ -184,6 +183,8 @@ def quality_audit(raw: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
         F.count_if(F.col("recorded_timestamp") > as_of_ts + F.expr("INTERVAL 1 HOUR"))
         .alias("future_timestamp_count"),
     )
+    # A second distinct count in one aggregate would repeat every row; these are two rows.
+    agg = agg.crossJoin(raw.agg(F.count_distinct("location").alias("unique_locations")))
     rows = F.col("total_records_received")
     score = round_ratio(
         F.col("valid_timestamp_records") * 40 + F.col("valid_spaces_records") * 40

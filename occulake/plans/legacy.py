@@ -92,10 +92,13 @@ def _project_staging(base: DataFrame) -> DataFrame:
 
 
 def staging(raw: DataFrame) -> DataFrame:
-    """Legacy staging with dense ids 1..n over the whole table."""
-    numbered = dense_ids(staging_base(raw), [F.col(c).asc_nulls_last() for c in ID_ORDER],
+    """Legacy staging with dense ids 1..n over the whole table.
+
+    Only the raw columns that fix the order are sorted; the rest is derived after.
+    """
+    numbered = dense_ids(raw.select(*ID_ORDER), [F.col(c).asc_nulls_last() for c in ID_ORDER],
                          "parking_record_id")
-    return _project_staging(numbered)
+    return _project_staging(staging_base(numbered))
 
 
 def exact_mean_rate(units_col, count_col, digits: int | None = None):

@@ -260,6 +260,11 @@ def _bronze(spark: SparkSession, data_dir: str, since: Column | None = None, unt
     return bronze
 
 
+def bronze_preview(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
+    """The first rows of the bronze table by merge key, for a look at the data."""
+    return _bronze(spark, data_dir).orderBy("merge_key").limit(rows)
+
+
 def window_average_spaces(spark: SparkSession, data_dir: str, day: str = "2025-10-15",
                           from_hour: int = 8, to_hour: int = 18) -> DataFrame:
     start = F.to_timestamp(F.lit(day))
