@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from occulake.operators.merge import materialize
 from occulake.operators.versions import publish, read_version, versions
 from occulake.plans import bronze as B
 from occulake.session import prepare, work_dir
 from occulake.sources.tables import read_raw_readings
 
 
-def without_source(raw: DataFrame, stored: DataFrame, source: str) -> DataFrame:
-    """The bronze rows as if ``source`` had never delivered.
+def picks_by_side(raw: DataFrame, source: str) -> DataFrame:
+    """Per merge key the reading that bronze would pick from ``source`` alone
+    (faulty) and from all others alone (others); null where a side sent none.
+    The greater of the two is what bronze picks from all."""
+    keyed, theirs = B.keyed_readings(raw), F.col("data_source").eqNullSafe(source)
+    row = F.struct(*B.DEDUP_ORDER, *[c for c in keyed.columns if c not in (*B.DEDUP_ORDER, "merge_key")])
+    return keyed.groupBy("merge_key").agg(F.max(F.when(theirs, row)).alias("faulty"), F.max(F.when(~theirs, row)).alias("others"))
 
-    Only readings that the source has delivered can change: they are picked again
-    from what the others sent, all other rows are taken over as stored.
-    """
-    faulty = F.col("data_source").eqNullSafe(source)
-    touched = B.gate(B.typed_readings(raw.where(faulty))).select("merge_key").distinct()
-    others = B.gate(B.typed_readings(raw.where(~faulty))).join(touched, "merge_key", "left_semi").select(*raw.columns)
-    return stored.join(touched, "merge_key", "left_anti").unionByName(B.bronze_table(others).select(*stored.columns))
+
+def bronze_rows(picks: DataFrame, pick: str) -> DataFrame:
+    """The bronze rows of one pick per merge key, as an expression over `picks_by_side`."""
+    return B.with_twins(picks.select("merge_key", F.expr(pick).alias("row")).where("row is not null").select("merge_key", "row.*"))
 
 
 def changed_readings(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -35,9 +38,23 @@ def changed_readings(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def bronze_source_rollback(spark: SparkSession, data_dir: str, source: str = "manual_upload", table: str | None = None) -> DataFrame:
     """Publish the bronze table without ``source`` and list what that changed. The
-    version before stays readable; a table without versions is loaded first."""
+    version before stays readable; a table without versions is loaded first.
+
+    Only readings that the source has delivered can change: they are picked again
+    from what the others sent, all other rows are taken over as they are.
+    """
     prepare(spark)
-    table, raw = table or work_dir(spark, "bronze-versions"), read_raw_readings(spark, data_dir)
-    before = versions(spark, table)[-1:] or [publish(B.bronze_table(raw), table, "recorded_date")]
-    after = publish(without_source(raw, read_version(spark, table, before[0]), source), table, "recorded_date")
-    return changed_readings(read_version(spark, table, before[0]), read_version(spark, table, after))
+    table = table or work_dir(spark, "bronze-versions")
+    picks = materialize(picks_by_side(read_raw_readings(spark, data_dir), source), "picks-by-side")
+    touched = picks.where("faulty is not null")
+    restored = bronze_rows(touched, "others")
+    if versions(spark, table):
+        stored = read_version(spark, table)
+        before = stored.join(touched.select("merge_key"), "merge_key", "left_semi")
+        after = stored.join(touched.select("merge_key"), "merge_key", "left_anti").unionByName(restored.select(*stored.columns))
+    else:
+        publish(bronze_rows(picks, "greatest(faulty, others)"), table, "recorded_date")
+        before, after = bronze_rows(touched, "greatest(faulty, others)"), bronze_rows(picks, "others")
+    changes = materialize(changed_readings(before, restored), "changed-readings")
+    publish(after, table, "recorded_date")
+    return changes

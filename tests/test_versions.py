@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from occulake.operators import versions as V
 from occulake.plans import bronze as B
+from occulake.plans import rollback
 from occulake.plans.rollback import bronze_source_rollback
 from occulake.sources.tables import read_raw_readings
 
@@ -36,3 +37,15 @@ def test_rollback_equals_a_load_without_the_source(spark, tiny, tmp_path):
     assert changes.keys() == {k for k, r in before.items() if after.get(k) != r} and changes and not after.keys() - before.keys()
     assert all((r.action == "removed") == (k not in after) for k, r in changes.items())
     assert bronze_source_rollback(spark, tiny, "never delivered", str(tmp_path / "other")).count() == 0
+
+
+def test_rollback_publishes_without_joins_and_mends_a_stored_table(spark, made_up_readings, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(rollback, "publish", lambda df, *args: plans.append(df._jdf.queryExecution().executedPlan().toString()) or V.publish(df, *args))
+    first, second = str(tmp_path / "loaded"), str(tmp_path / "stored")
+    expected = {tuple(r) for r in bronze_source_rollback(spark, made_up_readings, "csv_import", first).collect()}
+    assert expected and len(plans) == 2 and not any("Join" in plan for plan in plans)
+    V.publish(B.bronze_table(read_raw_readings(spark, made_up_readings)), second, "recorded_date")
+    assert {tuple(r) for r in bronze_source_rollback(spark, made_up_readings, "csv_import", second).collect()} == expected
+    rows = lambda table: {tuple(r) for r in V.read_version(spark, table).select(*B.BRONZE_COLUMNS).collect()}
+    assert rows(first) == rows(second)
