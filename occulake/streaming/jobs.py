@@ -385,25 +385,13 @@ MERGE_COLUMNS = ["merge_key", "location", "recorded_timestamp", "available_space
 def merge_micro_batch(target: str) -> Callable[[DataFrame, int], None]:
     """Merge one micro-batch into the bronze table with the bronze pick rule.
 
-    Batch rows and the target rows of the same keys compete under the
-    bronze order (latest landing first); the winner per key is upserted into
-    the touched dates only. Replaying a batch picks the same winners.
+    The batch's winner per key competes with the target's row under the
+    bronze order (latest landing first), in the touched dates only. Replaying a
+    batch picks the same winners. The batch is read once and not held in memory.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = batch.select(*MERGE_STORE).persist()
-        rows = base
-        if table_exists(spark, target):
-            # Only the batch's reading dates can hold its keys (the key embeds
-            # the date): filtering on them prunes the scan to those folders.
-            dates = [r[0] for r in rows.select("recorded_date").distinct().collect()]
-            current = (spark.read.parquet(target).select(*MERGE_STORE)
-                       .where(F.col("recorded_date").isin(dates))
-                       .join(rows.select("merge_key").distinct(), "merge_key", "left_semi"))
-            rows = rows.unionByName(current)
-        winners = latest_per_key(rows, ["merge_key"], B.DEDUP_ORDER).select(*MERGE_STORE)
-        upsert(spark, target, winners, ["merge_key"], partition_by="recorded_date")
-        base.unpersist()
+        winners = latest_per_key(batch.select(*MERGE_STORE), ["merge_key"], B.DEDUP_ORDER)
+        upsert(batch.sparkSession, target, winners, ["merge_key"], partition_by="recorded_date", order=B.DEDUP_ORDER)
     return write
 
 

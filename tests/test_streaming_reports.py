@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from occulake.operators.merge import table_exists, write_table
-from occulake.sources.tables import RAW_READING_FIELDS
+from occulake.plans.bronze import bronze_table
+from occulake.sources.tables import RAW_READING_FIELDS, read_raw_readings
 from occulake.streaming import jobs as J
 from occulake.streaming.silence import stream_silence_alerts
 
@@ -93,3 +94,13 @@ def test_a_replacement_that_stopped_is_completed(spark, tmp_path):
     spark.range(7).write.parquet(str(tmp_path / "table.new-1"))
     assert table_exists(spark, str(path)) and spark.read.parquet(str(path)).count() == 7
     assert not table_exists(spark, str(tmp_path / "other")) and not table_exists(spark, str(tmp_path / "no" / "folder"))
+
+
+def test_the_merge_sink_holds_no_batch_in_memory(spark, made_up_readings, tmp_path, monkeypatch):
+    batch = J.gated_stream(read_raw_readings(spark, made_up_readings))
+    monkeypatch.setattr(type(batch), "persist", None)
+    merge = J.merge_micro_batch(str(tmp_path / "bronze"))
+    for number, part in enumerate([batch.where("available_spaces_int % 2 = 0"), batch, batch]):
+        merge(part, number)
+    rows = lambda frame: sorted(map(tuple, frame.select(*J.MERGE_COLUMNS).collect()))
+    assert rows(spark.read.parquet(str(tmp_path / "bronze"))) == rows(bronze_table(read_raw_readings(spark, made_up_readings)))
