@@ -9,9 +9,11 @@ each alert is given once however the feed is split.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -30,8 +32,13 @@ DELAY = timedelta(seconds=1)
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _millis(at: datetime) -> int:
-    return (at.replace(tzinfo=timezone.utc) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(milliseconds=1)
+MICROSECOND = timedelta(microseconds=1)
+
+
+def _alert_rows(loc: str, alerts: list[tuple[int, str, int]]) -> pd.DataFrame:
+    start, kind, at = zip(*alerts) if alerts else ((), (), ())
+    time = lambda micros: pd.Series(np.array(micros, "datetime64[us]"))
+    return pd.DataFrame({"loc": pd.Series([loc] * len(alerts), dtype=object), "last_arrival": time(start), "alert_type": pd.Series(kind, dtype=object), "alert_time": time(at)})
 
 
 class SilenceWatch(StatefulProcessor):
@@ -41,38 +48,39 @@ class SilenceWatch(StatefulProcessor):
         self.handle = handle
         self.state = handle.getValueState("last", "arrival long, given int")
 
-    def _alerts(self, loc: str, last: int, given: int, until: int) -> Iterator[Row]:
-        start = datetime(1970, 1, 1) + timedelta(microseconds=last)
-        for name, wait in LEVELS[given:]:
-            due = last + wait // timedelta(microseconds=1)
-            if until > due:
-                yield Row(loc=loc, last_arrival=start, alert_type=name, alert_time=start + wait)
+    def _alerts(self, last: int, given: int, until: int) -> list[tuple[int, str, int]]:
+        """Alerts (last arrival, type, time) due before ``until`` and not yet given."""
+        due = [(last, name, last + wait // MICROSECOND) for name, wait in LEVELS[given:]]
+        return [alert for alert in due if until > alert[2]]
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        loc = key[0]
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        arrivals = np.unique(np.concatenate([batch["arrival"].unique() for batch in rows]))
         last, given = self.state.get() if self.state.exists() else (None, 0)
-        for at in sorted({row.arrival for row in rows}):
-            if last is not None and at <= last:
-                continue
-            if last is not None:
-                found = list(self._alerts(loc, last, given, at))
-                yield from found
-                if found or given:
-                    back = datetime(1970, 1, 1) + timedelta(microseconds=at)
-                    yield Row(loc=loc, last_arrival=datetime(1970, 1, 1) + timedelta(microseconds=last), alert_type=RETURNED, alert_time=back)
-            last, given = at, 0
+        if last is not None:
+            arrivals = np.append(last, arrivals[arrivals > last])
+        # Only gaps that may give an alert are looked at one by one.
+        long_gap = np.diff(arrivals) > LEVELS[0][1] // MICROSECOND
+        long_gap[:1] |= given > 0
+        found = []
+        for i in np.flatnonzero(long_gap):
+            start, back = int(arrivals[i]), int(arrivals[i + 1])
+            found += self._alerts(start, given if i == 0 else 0, back) + [(start, RETURNED, back)]
+        if len(arrivals) > 1:
+            given = 0
+        last = int(arrivals[-1])
         self.state.update((last, given))
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
         for _, wait in LEVELS:
-            self.handle.registerTimer((last + (wait - DELAY) // timedelta(microseconds=1)) // 1000 + 1)
+            self.handle.registerTimer((last + (wait - DELAY) // MICROSECOND) // 1000 + 1)
+        yield _alert_rows(key[0], found)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         last, given = self.state.get()
-        passed = expiredTimerInfo.getExpiryTimeInMs() * 1000 + DELAY // timedelta(microseconds=1)
-        found = list(self._alerts(key[0], last, given, passed))
+        passed = expiredTimerInfo.getExpiryTimeInMs() * 1000 + DELAY // MICROSECOND
+        found = self._alerts(last, given, passed)
         self.state.update((last, given + len(found)))
-        yield from found
+        yield _alert_rows(key[0], found)
 
     def close(self) -> None:
         pass
@@ -95,7 +103,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str, out_dir: str | Non
     before = spark.conf.get(setting)
     spark.conf.set(setting, ROCKSDB)  # the only store with timers
     try:
-        _append_parquet(arrivals.groupBy("loc").transformWithState(SilenceWatch(), ALERT_SCHEMA, "Append", "EventTime"), out, ckpt)
+        _append_parquet(arrivals.groupBy("loc").transformWithStateInPandas(SilenceWatch(), ALERT_SCHEMA, "Append", "EventTime"), out, ckpt)
     finally:
         spark.conf.set(setting, before)
     return spark.read.schema(ALERT_SCHEMA).parquet(out)

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 import zlib
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from occulake.operators.merge import table_exists, write_table
 from occulake.plans.bronze import bronze_table
 from occulake.sources.tables import RAW_READING_FIELDS, read_raw_readings
 from occulake.streaming import jobs as J
-from occulake.streaming.silence import stream_silence_alerts
+from occulake.streaming.silence import SilenceWatch, stream_silence_alerts
 
 
 def land(folder, number, rows):
@@ -96,6 +97,27 @@ def test_a_replacement_that_stopped_is_completed(spark, tmp_path):
     assert not table_exists(spark, str(tmp_path / "other")) and not table_exists(spark, str(tmp_path / "no" / "folder"))
 
 
+def test_silences_are_found_in_whole_batches_of_arrivals():
+    hour = 3_600_000_000
+
+    class Handle:
+        """State and timers of one location."""
+        last, timers = None, ()
+        getValueState = lambda self, *_: self
+        exists = lambda self: self.last is not None
+        get = lambda self: self.last
+        update = lambda self, value: setattr(self, "last", value)
+        listTimers = lambda self: self.timers
+        registerTimer = deleteTimer = lambda self, at: None
+
+    watch = SilenceWatch()
+    watch.init(Handle())
+    batches = [pd.DataFrame({"arrival": [5 * hour, 0, 0]}), pd.DataFrame({"arrival": [hour, hour + 1]})]
+    found = pd.concat(watch.handleInputRows(("a",), iter(batches), None))
+    assert list(found.alert_type) == ["silent_warning", "silent_error", "returned"] and watch.state.last == (5 * hour, 0)
+    assert list(found.alert_time.astype("int64")) == [2 * hour + 1, 3 * hour + 1, 5 * hour]
+
+
 def test_the_merge_sink_holds_no_batch_in_memory(spark, made_up_readings, tmp_path, monkeypatch):
     batch = J.gated_stream(read_raw_readings(spark, made_up_readings))
     monkeypatch.setattr(type(batch), "persist", None)
