@@ -11,9 +11,10 @@ groups of copies at one comparison each. Where a bucket still holds several
 groups, its documents are compared with all those of other groups, in blocks.
 Verified links make groups.
 
-The inverse document frequency makes text that many documents carry weigh less,
-from ``COMMON_SHARE`` of the documents on and down to ``LEAST_WEIGHT``: copies of
-one document would otherwise turn their own text into boilerplate.
+The inverse document frequency makes a shingle weigh less the more documents
+carry it: from 1 for a shingle of one document down to ``LEAST_WEIGHT`` for one of
+all, or copies of one document would turn their own text into boilerplate. The
+documents of every shingle are counted over the whole corpus, in hashed slots.
 """
 
 from __future__ import annotations
@@ -41,9 +42,13 @@ SKETCH_PARTS, SKETCH_ERROR = 128, 0.01
 #: a block when its groups are compared with each other.
 LEADER_ROUNDS, BLOCK_TEXTS = 2, 100
 
-#: Share of documents from which on a shingle counts as common, the error
-#: allowed in it, and documents added to the count so that few do not matter.
-COMMON_SHARE, SHARE_ERROR, PRIOR_DOCUMENTS = 0.05, 0.01, 100
+#: Slots in which the documents of a shingle are counted, as in feature hashing:
+#: shingles that share a slot are counted together, which keeps the counts of any
+#: corpus small enough for every task.
+SLOTS = 1 << 21
+
+#: Documents added to the total, so that a few do not make all text common.
+PRIOR_DOCUMENTS = 100
 LEAST_WEIGHT = 0.9
 
 _HASH_BITS = 48
@@ -68,42 +73,41 @@ def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 class Weights:
     """Shingle weights: counts times inverse document frequency."""
 
-    def __init__(self, common: np.ndarray, documents: np.ndarray, total: int):
-        order = np.argsort(common)
-        self.common = np.append(common[order], np.uint64(1 << 63))
-        share = documents[order] / (total + PRIOR_DOCUMENTS)
-        self.factor = np.append(np.clip(np.log1p(1 / np.maximum(share, 1e-9)) / np.log1p(1 / COMMON_SHARE), LEAST_WEIGHT, 1), 1)
+    def __init__(self, documents: np.ndarray, total: int):
+        """``documents`` holds the number of documents per slot, out of ``total``."""
+        every = np.log(total + PRIOR_DOCUMENTS)
+        rarity = np.clip(1 - np.log(np.maximum(documents, 1)) / every, 0, 1)
+        self.factor = (LEAST_WEIGHT + (1 - LEAST_WEIGHT) * rarity).astype(np.float16)
 
     def __call__(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        if len(self.common) == 1:
-            return counts.astype(np.float64)
-        shingle = keys & _HASH
-        at = np.searchsorted(self.common, shingle)
-        return counts * np.where(self.common[at] == shingle, self.factor[at], 1.0)
+        return counts * self.factor[_slot(keys)].astype(np.float64)
 
 
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles in more than SHARE_ERROR of a batch's documents; row 0 counts documents.
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(SLOTS - 1)).astype(np.int64)
 
-    What is left out here is at most that share of each batch, hence of all.
-    """
+
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents per slot of a task's texts; slot -1 counts all documents."""
+    documents, total = np.zeros(SLOTS, np.int64), 0
     for batch in batches:
-        found = [shingles(data, bounds)[0] & _HASH for _, _, data, bounds in slices(batch.column(0))]
-        every = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-        first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]][:len(every)])
-        count = np.diff(np.r_[first, len(every)])
-        keep = count > SHARE_ERROR * batch.num_rows
-        yield pa.RecordBatch.from_arrays([signed(np.append(every[first][keep], np.uint64(1 << 62))), pa.array(np.append(count[keep], batch.num_rows))], names=["shingle", "n"])
+        total += batch.num_rows
+        for _, _, data, bounds in slices(batch.column(0)):
+            documents += np.bincount(_slot(shingles(data, bounds)[0]), minlength=SLOTS)
+    slot = np.flatnonzero(documents)
+    found = pa.RecordBatch.from_arrays([pa.array(np.append(slot, -1)), pa.array(np.append(documents[slot], total))], names=["slot", "n"])
+    for start in range(0, found.num_rows, 1 << 17):
+        yield found.slice(start, 1 << 17)
 
 
 def corpus_weights(texts: DataFrame) -> Weights:
-    """Document frequencies over all texts; only common shingles, at most the
-    mean length of a document over COMMON_SHARE many, come to the driver."""
-    counts = written(texts.mapInArrow(_frequent, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "shingle-counts")
-    total = counts.where(F.col("shingle") == 1 << 62).first()
-    total = total["n"] if total else 0
-    common = counts.where((F.col("shingle") < 1 << 62) & (F.col("n") >= (COMMON_SHARE - SHARE_ERROR) * total)).collect()
-    return Weights(np.array([r["shingle"] for r in common], np.uint64), np.array([r["n"] for r in common], np.int64), total)
+    """Document frequencies of all shingles over all texts. One number per slot
+    comes to the driver, however large the corpus is."""
+    counts = written(texts.mapInArrow(_document_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")), "document-counts").toArrow()
+    slot, n = (counts.column(c).to_numpy() for c in ("slot", "n"))
+    documents = np.zeros(SLOTS, np.int64)
+    documents[slot[slot >= 0]] = n[slot >= 0]
+    return Weights(documents, int(n[slot < 0].sum()))
 
 
 def weighted_samples(keys: np.ndarray, weights: np.ndarray, first: np.ndarray, samples: int) -> np.ndarray:

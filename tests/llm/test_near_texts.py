@@ -1,6 +1,7 @@
 """Recall of the near-duplicate search against all pairs, on families of edited texts."""
 
 import collections
+import math
 import random
 
 import numpy as np
@@ -19,10 +20,13 @@ def test_groups_equal_those_of_all_pairs(spark):
                 edited[rng.randrange(len(edited))] = f"new{rng.random()}"
             texts.append(" ".join(edited))
     shingles = [collections.Counter(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    carried = collections.Counter(s for found in shingles for s in found)
+    most = math.log(len(texts) + near_texts.PRIOR_DOCUMENTS)
+    weigh = lambda found: sum(n * (1 - (1 - near_texts.LEAST_WEIGHT) * math.log(carried[s]) / most) for s, n in found.items())
     group, near = list(range(len(texts))), 0
     for i, a in enumerate(shingles):
         for j, b in enumerate(shingles[:i]):
-            if sum((a & b).values()) >= 0.8 * sum((a | b).values()):
+            if weigh(a & b) >= 0.8 * weigh(a | b):
                 near += 1
                 group = [group[j] if g == group[i] else g for g in group]
     smallest = {g: min(k for k, h in enumerate(group) if h == g) for g in set(group)}
@@ -40,3 +44,13 @@ def test_sketches_bound_the_similarity():
     assert near_texts.may_reach(one, other, 2700 / 3300).all() and not near_texts.may_reach(one[:, ::-1], np.roll(other, 7) * 2, 0.8).any()
     heavy = near_texts.sketches(keys, np.full(len(keys), 1e5), 1)
     assert near_texts.may_reach(heavy, heavy, 0.8).all()
+
+
+def test_every_shingle_weighs_less_the_more_documents_carry_it(spark):
+    carried = {"one": 1, "three": 3, "ten": 10, "all": 400}
+    texts = [(" ".join(f"{name}{k}" for name, n in carried.items() if i < n for k in range(5)),) for i in range(400)]
+    weights = near_texts.corpus_weights(spark.createDataFrame(texts, "text string").repartition(7))
+    data = [np.frombuffer(" ".join(f"{name}{k}" for k in range(5)).encode(), np.uint8) for name in carried]
+    found = [weights(*near_texts.shingles(d, np.array([0, len(d)])))[0] for d in data]
+    assert found == sorted(found, reverse=True) and len(set(found)) == 4
+    assert found[0] == 1 and abs(found[-1] - near_texts.LEAST_WEIGHT) < 0.01
