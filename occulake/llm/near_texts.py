@@ -73,14 +73,15 @@ def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 class Weights:
     """Shingle weights: counts times inverse document frequency."""
 
-    def __init__(self, documents: np.ndarray, total: int):
-        """``documents`` holds the number of documents per slot, out of ``total``."""
-        every = np.log(total + PRIOR_DOCUMENTS)
-        rarity = np.clip(1 - np.log(np.maximum(documents, 1)) / every, 0, 1)
+    def __init__(self, shingles: np.ndarray, documents: np.ndarray, total: int):
+        """``documents`` holds the number of documents of each shingle or slot, out of ``total``."""
+        rarity = np.clip(1 - np.log(np.maximum(documents, 1)) / np.log(total + PRIOR_DOCUMENTS), 0, 1)
         self.factor = (LEAST_WEIGHT + (1 - LEAST_WEIGHT) * rarity).astype(np.float16)
+        self.by_slot = np.ones(SLOTS, np.float16)
+        self.by_slot[_slot(shingles)] = self.factor
 
     def __call__(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return counts * self.factor[_slot(keys)].astype(np.float64)
+        return counts * self.by_slot[_slot(keys)].astype(np.float64)
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
@@ -105,9 +106,7 @@ def corpus_weights(texts: DataFrame) -> Weights:
     comes to the driver, however large the corpus is."""
     counts = written(texts.mapInArrow(_document_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")), "document-counts").toArrow()
     slot, n = (counts.column(c).to_numpy() for c in ("slot", "n"))
-    documents = np.zeros(SLOTS, np.int64)
-    documents[slot[slot >= 0]] = n[slot >= 0]
-    return Weights(documents, int(n[slot < 0].sum()))
+    return Weights(slot[slot >= 0].astype(np.uint64), n[slot >= 0], int(n[slot < 0].sum()))
 
 
 def weighted_samples(keys: np.ndarray, weights: np.ndarray, first: np.ndarray, samples: int) -> np.ndarray:

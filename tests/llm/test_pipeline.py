@@ -50,3 +50,10 @@ def test_ids_decode_to_the_texts(spark, tiny, rows):
     found = corpus_pipeline.encode(spark, table(spark, rows), tiny).collect()
     decoded = sorted((r.doc_id or 0, b"".join(tokens[i] for i in np.frombuffer(r.token_ids, "<u4")).decode()) for r in found)
     assert decoded == sorted((i or 0, t or "") for i, t in rows)
+
+
+def test_texts_alike_only_in_what_many_carry_are_all_kept(spark):
+    # Eight texts share four fifths of their shingles, which is less by weight.
+    shared = prose(20, 208)
+    rows = [(i, f"{shared} " + prose(30 + i, 25)) for i in range(8)] + [(i, prose(30 + i, 12)) for i in range(8, 200)]
+    assert corpus_pipeline.keep_one_of_each_group(spark, table(spark, rows), "").count() == 200
