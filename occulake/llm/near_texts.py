@@ -25,7 +25,8 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from occulake.llm.components import connected_components
@@ -36,11 +37,12 @@ SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 11, 4
 
 #: Parts into which a sketch divides a document's weight, and its rounding error.
-SKETCH_PARTS, SKETCH_ERROR = 128, 0.01
+SKETCH_PARTS, SKETCH_ERROR = 512, 0.002
 
-#: Rounds in which a bucket is compared with one of its documents, and texts of
-#: a block when its groups are compared with each other.
-LEADER_ROUNDS, BLOCK_TEXTS = 2, 100
+#: Rounds in which a bucket is compared with one of its documents. Then sketches
+#: of a block, when its groups are compared with each other, and texts that one
+#: text is compared with at once.
+LEADER_ROUNDS, BLOCK_SKETCHES, BLOCK_TEXTS = 2, 2000, 100
 
 #: Slots in which the documents of a shingle are counted, as in feature hashing:
 #: shingles that share a slot are counted together, which keeps the counts of any
@@ -212,10 +214,15 @@ def _both(pairs: DataFrame, values: DataFrame) -> DataFrame:
             .select("id", "leader", "own", "other"))
 
 
+def _named_texts(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of some documents. No others are moved."""
+    named = written(ids.distinct(), "compared-ids")  # its size is then known
+    return written(texts.join(named, "id", "left_semi"), "compared-texts")
+
+
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (id, leader) with both texts. Only texts that a pair names are moved."""
-    named = written(pairs.select("id").union(pairs.select("leader")).distinct(), "compared-ids")  # its size is then known
-    return _both(pairs, written(texts.join(named, "id", "left_semi"), "compared-texts"))
+    """Pairs (id, leader) with both texts."""
+    return _both(pairs, _named_texts(pairs.select("id").union(pairs.select("leader")), texts))
 
 
 def _verified(weights: Weights, threshold: float):
@@ -264,45 +271,55 @@ def links_among(texts: pa.Array, group: np.ndarray, weights: Weights, threshold:
     return out
 
 
-def _compare_blocks(buckets: DataFrame, groups: DataFrame, sketch: DataFrame, texts: DataFrame, weights: Weights, threshold: float) -> DataFrame:
-    """Compare all documents of a bucket that lie in different groups, block by
-    block. Only links that join groups are returned.
+def _apart(buckets: DataFrame, groups: DataFrame, sketch: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (id, leader) of a bucket's documents that lie in different groups
+    and may reach the threshold.
 
-    The bucket's largest group has blocks of its own, which are compared with
-    the other blocks only: a few strays beside many copies cost little. Sketches
-    are compared first; texts are fetched for documents that may have a link.
+    Sketches are compared block by block. The largest group has blocks of its
+    own, which are compared with the other blocks only: a few strays beside many
+    copies cost little.
     """
     def promising(key: tuple, pair: pa.Table) -> pa.Table:
-        found, component, block = as_sketches(pair.column("sketch").combine_chunks()).astype(np.float32), pair.column("component").to_numpy(), pair.column("block").to_numpy()
+        found, ids = as_sketches(pair.column("sketch").combine_chunks()).astype(np.float32), pair.column("id").to_numpy()
+        component, block = pair.column("component").to_numpy(), pair.column("block").to_numpy()
         one, other = np.flatnonzero(block == key[1].as_py()), np.flatnonzero(block == key[2].as_py())
-        keep, theirs = np.zeros(len(block), bool), found[other]
+        pairs = [np.zeros((0, 2), np.int64)]
         for i in one if (component != component[0]).any() else ():
-            near = may_reach(found[i], theirs, threshold) & (component[other] != component[i])
-            keep[i] |= near.any()
-            keep[other[near]] = True
-        return pair.select(["bucket", "i", "j", "id", "component", "block"]).filter(pa.array(keep))
-
-    def compare(key: tuple, pair: pa.Table) -> pa.Table:
-        pair = pair.sort_by("block")
-        ids, block = pair.column("id").to_numpy(), pair.column("block").to_numpy()
-        asking = int((block == key[1].as_py()).sum()) if key[1] != key[2] else 0
-        found = links_among(pair.column("text").combine_chunks(), pair.column("component").to_numpy(), weights, threshold, asking) if asking < len(ids) else []
-        return pa.table({"id": pa.array([ids[i] for i, _ in found], pa.int64()), "leader": pa.array([ids[j] for _, j in found], pa.int64())})
+            theirs = other[component[other] != component[i]]
+            near = ids[theirs[may_reach(found[i], found[theirs], threshold)]]
+            pairs.append(np.stack([np.full(len(near), ids[i]), near], axis=1))
+        pairs = np.concatenate(pairs)
+        return pa.table({"id": pairs.min(axis=1), "leader": pairs.max(axis=1)})
 
     placed = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("component"))
     # Two documents alone in a bucket have been compared with each other.
     size = (placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")).groupBy("bucket")
             .agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups"), F.bit_xor("members").alias("members")).where("groups > 1 and all > 2")
             .dropDuplicates(["all", "members"]))  # buckets of the same documents
-    blocks = lambda n: F.ceil(n / BLOCK_TEXTS).cast("int")
+    blocks = lambda n: F.ceil(n / BLOCK_SKETCHES).cast("int")
     size = size.select("bucket", F.col("main.component").alias("main"), blocks(F.col("all") - F.col("main.n")).alias("others"), blocks(F.col("main.n")).alias("mains"))
     in_main, spread = F.col("component") == F.col("main"), F.xxhash64("id")
     block = F.when(in_main, F.col("others") + F.pmod(spread, "mains")).otherwise(F.pmod(spread, "others")).cast("int")
     last = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
-    placed = placed.join(size, "bucket").select("id", "component", "bucket", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
-    placed = placed.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "component", "block")
-    likely = placed.join(sketch, "id").groupBy("bucket", "i", "j").applyInArrow(promising, placed.schema)
-    return written(likely, "near-blocks").join(texts, "id").groupBy("bucket", "i", "j").applyInArrow(compare, "id long, leader long")
+    placed = placed.join(size, "bucket").join(sketch, "id").select("id", "component", "sketch", "bucket", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    placed = placed.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "component", "block", "sketch")
+    return placed.groupBy("bucket", "i", "j").applyInArrow(promising, "id long, leader long").distinct()
+
+
+def _links_of_each(pairs: DataFrame, texts: DataFrame, weights: Weights, threshold: float) -> DataFrame:
+    """Pairs (id, leader) that reach the threshold, as far as they join groups.
+    A document is compared with up to BLOCK_TEXTS others at once."""
+    def compare(key: tuple, block: pa.Table) -> pa.Table:
+        block = block.sort_by([("asks", "descending")])
+        ids, asking = block.column("id").to_numpy(), int(pc.sum(block.column("asks")).as_py())
+        found = links_among(block.column("text").combine_chunks(), np.arange(len(ids)), weights, threshold, asking)
+        return pa.table({"id": pa.array([ids[i] for i, _ in found], pa.int64()), "leader": pa.array([ids[j] for _, j in found], pa.int64())})
+
+    place = F.row_number().over(Window.partitionBy("id").orderBy("leader")) - 1
+    placed = pairs.select(F.col("id").alias("of"), F.floor(place / BLOCK_TEXTS).alias("part"), "leader")
+    placed = written(placed.select("of", "part", F.col("leader").alias("id"), F.lit(False).alias("asks"))
+                     .union(placed.select("of", "part", "of", F.lit(True)).distinct()), "near-blocks")
+    return placed.join(_named_texts(placed.select("id"), texts), "id").groupBy("of", "part").applyInArrow(compare, "id long, leader long")
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -331,7 +348,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, id_column: str
         links.append(written(pairs.mapInArrow(_verified(weights, threshold), "id long, leader long"), "near-links"))
         met = written(_with_leaders(met.where("id != leader").join(links[-1], ["id", "leader"], "left_anti").select("id", "bucket")), "buckets")
     groups = written(connected_components(reduce(DataFrame.union, links)), "near-groups")
-    links.append(written(_compare_blocks(shared.select("id", "bucket"), groups, sketch, texts, weights, threshold), "near-links"))
+    apart = written(_apart(shared.select("id", "bucket"), groups, sketch, threshold), "near-pairs")
+    links.append(written(_links_of_each(apart, texts, weights, threshold), "near-links"))
 
     found = documents.select(F.col(id_column)).where(F.col(id_column).isNotNull()).withColumn("id", F.col(id_column).cast("long"))
     merged = connected_components(reduce(DataFrame.union, links))

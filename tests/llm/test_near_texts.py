@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from occulake.llm import near_texts
 
@@ -54,3 +55,18 @@ def test_every_shingle_weighs_less_the_more_documents_carry_it(spark):
     found = [weights(*near_texts.shingles(d, np.array([0, len(d)])))[0] for d in data]
     assert found == sorted(found, reverse=True) and len(set(found)) == 4
     assert found[0] == 1 and abs(found[-1] - near_texts.LEAST_WEIGHT) < 0.01
+
+
+def test_comparisons_of_a_bucket_grow_no_faster_than_its_documents(spark):
+    rng = np.random.default_rng(3)
+    texts = {k: " ".join(f"w{w}" for w in rng.permutation(400)[:200]) for k in range(900)}  # alike in words, not in shingles
+    texts[900] = texts[7] + " end"
+    documents = spark.createDataFrame(list(texts.items()), "id long, text string")
+    keys = {k: near_texts.shingles(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)])) for k, t in texts.items()}
+    sketch = spark.createDataFrame([(k, bytearray(near_texts.sketches(*found, 1).tobytes())) for k, found in keys.items()], "id long, sketch binary")
+    bucket = documents.select("id", F.lit(5).cast("long").alias("bucket"))
+    groups = spark.createDataFrame([], "node long, component long")
+    assert [tuple(r) for r in near_texts._apart(bucket, groups, sketch, 0.8).collect()] == [(7, 900)]
+    pairs = spark.createDataFrame([(7, 900), (7, 8), *((3, k) for k in range(4, 300))], "id long, leader long")
+    weights = near_texts.Weights(np.zeros(0, np.uint64), np.zeros(0, np.int64), 901)
+    assert [tuple(r) for r in near_texts._links_of_each(pairs, documents, weights, 0.8).collect()] == [(7, 900)]
