@@ -63,10 +63,10 @@ def unpack(words: np.ndarray, bits: int) -> np.ndarray:
 
 def write_frame(documents: np.ndarray, ids: np.ndarray, ends: np.ndarray, bits: int) -> bytes:
     """A frame of documents whose ids end at ``ends``."""
-    blocks = [pack(ids[at:at + BLOCK_TOKENS], bits) for at in range(0, len(ids), BLOCK_TOKENS)]
-    offsets = np.cumsum([0, *(b.nbytes for b in blocks)])
-    head = HEADER.pack(MARK, bits, len(documents), len(ids), offsets[-1])
-    parts = (documents.astype("<i8"), ends.astype("<i8"), offsets[:-1].astype("<i8"), *(b.astype("<u8") for b in blocks))
+    packed = pack(ids, bits)  # blocks hold whole groups, so they can be packed together
+    offsets = np.arange(0, len(ids), BLOCK_TOKENS) // GROUP * bits * packed.itemsize
+    head = HEADER.pack(MARK, bits, len(documents), len(ids), packed.nbytes)
+    parts = (documents.astype("<i8"), ends.astype("<i8"), offsets.astype("<i8"), packed.astype("<u8"))
     return head + b"".join(part.tobytes() for part in parts)
 
 
@@ -100,11 +100,13 @@ class Frame:
 
 
 def library_encoder(path: str) -> Callable[[list[bytes]], list[list[int]]]:
-    """Encode pre-tokens by a tokenizer file; special tokens count as ordinary text."""
+    """Encode pre-tokens by a tokenizer file; special tokens count as ordinary text.
+    The tokenizer need not cut them again."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark fills the cores
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     return lambda pieces: [e.ids for e in tokenizer.encode_batch_fast([p.decode("utf-8") for p in pieces], add_special_tokens=False)]
 
 

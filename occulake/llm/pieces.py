@@ -10,6 +10,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable
 from functools import cache
+from itertools import chain
 
 import numpy as np
 
@@ -120,7 +121,9 @@ class PieceMemory:
                 encode: Callable[[list[bytes]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of the given pre-tokens, and how many each has. ``encode`` is
         called with those that are new."""
-        distinct, sample, back = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct, back = np.unique(hashes, return_inverse=True)
+        sample = np.empty(len(distinct), np.int64)
+        sample[back] = np.arange(len(back))  # one place of each
         if 20 * len(self.keys) + 4 * len(self.ids) > self.limit:
             self.forget()
         at = np.searchsorted(self.keys, distinct)
@@ -130,7 +133,7 @@ class PieceMemory:
         if new.any():
             found = encode([data[a:b].tobytes() for a, b in zip(start[sample[new]].tolist(), end[sample[new]].tolist())])
             count = np.fromiter(map(len, found), np.int32, len(found))
-            self._add(distinct[new], count, np.fromiter((i for ids in found for i in ids), np.uint32, int(count.sum())))
+            self._add(distinct[new], count, np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum())))
             at = np.searchsorted(self.keys, distinct)
         begin, count = self.begin[at][back], self.count[at][back].astype(np.int64)
         return self.ids[ragged(begin, count)], count
