@@ -165,15 +165,17 @@ class ByteBpe:
         return ids, to[first]
 
 
-def encode_documents(documents: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_documents(documents: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text", token_bytes: int = 4) -> DataFrame:
     """Token ids of every text.
 
     One row per document: the id column and token_ids, the ids as little-endian
-    unsigned 32-bit integers (``numpy.frombuffer(token_ids, "<u4")``). Null and
-    empty texts have no tokens; repeated rows give repeated results; other
-    columns are left out.
+    unsigned integers of ``token_bytes`` bytes (``numpy.frombuffer(token_ids,
+    "<u4")`` for 4). Null and empty texts have no tokens; repeated rows give
+    repeated results; other columns are left out.
     """
     tokens, perfect = read_vocabulary(ranks_path)
+    if len(tokens) > 1 << 8 * token_bytes:
+        raise ValueError(f"{len(tokens)} token ids do not fit into {token_bytes} bytes")
     name = hashlib.sha256(b"\n".join(map(base64.b64encode, tokens))).hexdigest()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +183,7 @@ def encode_documents(documents: DataFrame, ranks_path: str, id_column: str = "do
         for batch in batches:
             for row, end, data, bounds in slices(batch.column(1), SLICE_BYTES):
                 ids, cuts = coder.encode(data, bounds)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], binaries(ids.astype("<u4").view(np.uint8), 4 * cuts)], names=["id", "token_ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], binaries(ids.astype(f"<u{token_bytes}").view(np.uint8), token_bytes * cuts)], names=["id", "token_ids"])
 
     source = documents.select(id_column, text_column)
     return source.mapInArrow(encode, f"`{id_column}` {source.schema[0].dataType.simpleString()}, token_ids binary")

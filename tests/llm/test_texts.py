@@ -59,6 +59,10 @@ def test_token_ids_decode_to_their_texts(spark, tokens):
         assert rows[i].decoded == (text or "").encode()
         assert b"".join(tokens[k] for k in np.frombuffer(rows[i].token_ids, "<u4")) == rows[i].decoded
     assert byte_bpe.decode_documents(byte_bpe.encode_documents(documents(spark, []), path), path).count() == 0
+    short = byte_bpe.encode_documents(documents(spark, [*ODD, "one"]), path, token_bytes=2).collect()
+    assert all(np.frombuffer(r.token_ids, "<u2").tolist() == np.frombuffer(rows[r.doc_id].token_ids, "<u4").tolist() for r in short)
+    with pytest.raises(ValueError):
+        byte_bpe.encode_documents(documents(spark, []), path, token_bytes=1)
 
 
 def test_piece_memory_stays_within_its_limit():
