@@ -16,6 +16,7 @@ import json
 import os
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +100,7 @@ class Frame:
         return self.tokens(int(self.ends[number - 1]) if number else 0, int(self.ends[number]))
 
 
+@lru_cache(maxsize=1)  # tasks of a worker share it: reading the file takes a while
 def library_encoder(path: str) -> Callable[[list[bytes]], list[list[int]]]:
     """Encode pre-tokens by a tokenizer file; special tokens count as ordinary text.
     The tokenizer need not cut them again."""
