@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occulake.functions import parsing as P
-from occulake.operators.latest import latest_per_key
-from occulake.operators.merge import clustered, materialize, overwrite_partitions, write_table
+from occulake.operators.merge import materialize, replace_partitions, write_table
 from occulake.plans import bronze as B
 from occulake.plans import silver as S
 from occulake.plans.gold import performance_report
@@ -33,11 +32,11 @@ SINCE = "2025-11-24"
 
 def first_load(spark: SparkSession, raw: DataFrame, root: str, as_of: str = AS_OF_DEFAULT) -> None:
     """Write the tables bronze, locations, facts and report of ``raw`` under ``root``."""
-    write_table(B.bronze_table(raw).select(*BRONZE), f"{root}/bronze", DATE)
+    write_table(B.bronze_table(raw, placed=True).select(*BRONZE), f"{root}/bronze", DATE, dealt=True)
     bronze = B.read_bronze(spark, f"{root}/bronze")
     write_table(S.location_entities(bronze, as_of), f"{root}/locations")
     locations = S.read_locations(spark, f"{root}/locations")
-    write_table(S.occupancy_facts(bronze, locations).select(*FACTS), f"{root}/facts", DATE)
+    write_table(S.occupancy_facts(bronze, locations, placed=True).select(*FACTS), f"{root}/facts", DATE, dealt=True)
     write_table(performance_report(S.read_facts(spark, f"{root}/facts"), locations), f"{root}/report", DATE)
 
 
@@ -51,16 +50,34 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         count(F.col("_old").isNull(), "added"), count(F.col("_new").isNull(), "removed"), count(F.col("_old").isNotNull() & F.col("_new").isNotNull(), "changed"))
 
 
+def merged_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored and new bronze rows, the latest per merge key, and in ``_change`` whether
+    the key is 'added', its row 'changed', or neither (null)."""
+    order = [c for c in B.DEDUP_ORDER if c in BRONZE]
+    row = F.struct(*order, *[c for c in BRONZE if c not in (*order, "merge_key", DATE)])
+    rivals = stored.withColumn("_stored", F.lit(True)).unionByName(batch.withColumn("_stored", F.lit(False)))
+    latest = B.with_merge_key(B.by_place(rivals.drop("merge_key"))).groupBy(*B.PART, "merge_key").agg(F.max(row).alias("_new"), F.max(F.when(F.col("_stored"), row)).alias("_old"))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_old") != F.col("_new"), "changed")
+    return latest.select("merge_key", DATE, "_new.*", change.alias("_change")).select(*BRONZE, "_change")
+
+
+def replace_dates(target: str, new: DataFrame, dates: Sequence) -> None:
+    """Make the given dates of a table hold the rows that the written table ``new`` has of them."""
+    if dates:
+        rows = new.where(F.col(DATE).isin(list(dates)))
+        replace_partitions(rows, target, DATE, dates, dates_of(rows))
+
+
+def dates_of(frame: DataFrame) -> list:
+    return [r[0] for r in frame.select(DATE).distinct().collect()]
+
+
 def replace_changed(spark: SparkSession, target: str, new: DataFrame, dates: Sequence, key: str) -> DataFrame:
-    """Make the given dates of a table hold ``new``; write only those that differ.
-    Returns the `differences`, which are counted before anything is written."""
+    """Make the given dates of a table hold those of the written table ``new``; write only
+    those that differ. Returns the `differences`, which are counted before anything is written."""
     old = spark.read.schema(new.schema).parquet(target).where(F.col(DATE).isin(list(dates)))
     found = materialize(differences(old, new, key), "table-differences")
-    changed = [r[0] for r in found.select(DATE).collect()]
-    if changed:
-        staging = work_dir(spark, "changed-dates")
-        clustered(new.where(F.col(DATE).isin(changed)), DATE).write.partitionBy(DATE).parquet(staging)
-        overwrite_partitions(spark, staging, new.schema, target, DATE, changed)
+    replace_dates(target, new, dates_of(found))
     return found
 
 
@@ -71,13 +88,12 @@ def load_new(spark: SparkSession, landed: DataFrame, root: str, as_of: str = AS_
     facts_added, facts_removed, report_changed, and the rows that the date now
     has in bronze and facts. Loading the same readings again changes nothing.
     """
-    dates_of = lambda frame: [r[0] for r in frame.select(DATE).distinct().collect()]
     batch = materialize(B.bronze_table(landed).select(*BRONZE), "new-readings")
     stored = spark.read.schema(B.BRONZE_SCHEMA).parquet(f"{root}/bronze")
-    dates = dates_of(batch)
-    rivals = stored.where(F.col(DATE).isin(dates)).unionByName(batch)
-    merged = materialize(latest_per_key(rivals, ["merge_key"], [c for c in B.DEDUP_ORDER if c in BRONZE]).select(*BRONZE), "merged-readings")
-    bronze_diff = replace_changed(spark, f"{root}/bronze", merged, dates, "merge_key")
+    merged = materialize(merged_readings(stored.where(F.col(DATE).isin(dates_of(batch))), batch), "merged-readings", DATE, dealt=True)
+    change = F.col("_change")
+    bronze_diff = merged.where(change.isNotNull()).groupBy(DATE).agg(F.count_if(change == "added").alias("added"), F.count_if(change == "changed").alias("changed"))
+    replace_dates(f"{root}/bronze", merged.select(*BRONZE), dates_of(bronze_diff))
 
     bronze = B.read_bronze(spark, f"{root}/bronze")
     before = materialize(S.read_locations(spark, f"{root}/locations"), "locations-before")
@@ -89,9 +105,9 @@ def load_new(spark: SparkSession, landed: DataFrame, root: str, as_of: str = AS_
     dates = sorted({*dates_of(bronze_diff), *dates_of(affected)})
 
     of_dates = F.col(DATE).isin(dates)
-    facts = materialize(S.occupancy_facts(bronze.where(of_dates), locations).select(*FACTS), "new-facts")
+    facts = materialize(S.occupancy_facts(bronze.where(of_dates), locations, placed=True).select(*FACTS), "new-facts", DATE, dealt=True)
     fact_diff = replace_changed(spark, f"{root}/facts", facts, dates, "occupancy_key")
-    report = materialize(performance_report(facts, locations), "new-report")
+    report = materialize(performance_report(facts, locations), "new-report", DATE)
     report_diff = replace_changed(spark, f"{root}/report", report.select(*[c for c in report.columns if c != DATE], DATE), dates, "location_key")
 
     zero = F.lit(0).cast("long")

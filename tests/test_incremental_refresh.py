@@ -44,3 +44,15 @@ def test_a_place_that_fails_the_gate_loses_its_facts(spark, tmp_path):
     assert tables(spark, tmp_path / "step") == tables(spark, tmp_path / "full")
     assert {d: tuple(r)[1:] for d, r in changes.items()} == {3: (0, 0, 0, 4, 1, 5, 1), 5: (0, 1, 1, 1, 1, 1, 1), 9: (9, 0, 0, 0, 0, 9, 0)}
     assert {p: p.stat().st_mtime_ns for p in (tmp_path / "step" / "bronze" / "recorded_date=2025-11-03").iterdir()} == written
+
+
+def test_tables_are_shuffled_once_before_they_are_written(spark, tiny, tmp_path):
+    I.first_load(spark, read_raw_readings(spark, tiny), str(tmp_path))
+    bronze, locations = I.B.read_bronze(spark, f"{tmp_path}/bronze"), I.S.read_locations(spark, f"{tmp_path}/locations")
+    plans = [I.B.bronze_table(read_raw_readings(spark, tiny), placed=True), I.S.occupancy_facts(bronze, locations, placed=True), I.merged_readings(bronze, bronze)]
+    for plan in plans:
+        assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(recorded_date") == 1
+        assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    for table in ("bronze", "facts"):
+        assert max(len(list(day.glob("*.parquet"))) for day in (tmp_path / table).glob("recorded_date=*")) <= I.B.PARTS
+    assert I.merged_readings(bronze, bronze).where("_change is not null").count() == 0
