@@ -49,6 +49,9 @@ LEADER_ROUNDS, BLOCK_SKETCHES, BLOCK_TEXTS = 2, 2000, 100
 #: corpus small enough for every task.
 SLOTS = 1 << 21
 
+#: Slots whose numbers are kept in one row.
+ROW_SLOTS = 1 << 12
+
 #: Documents added to the total, so that a few do not make all text common.
 PRIOR_DOCUMENTS = 100
 LEAST_WEIGHT = 0.9
@@ -77,38 +80,70 @@ class Weights:
 
     def __init__(self, shingles: np.ndarray, documents: np.ndarray, total: int):
         """``documents`` holds the number of documents of each shingle or slot, out of ``total``."""
-        rarity = np.clip(1 - np.log(np.maximum(documents, 1)) / np.log(total + PRIOR_DOCUMENTS), 0, 1)
-        self.factor = (LEAST_WEIGHT + (1 - LEAST_WEIGHT) * rarity).astype(np.float16)
         self.by_slot = np.ones(SLOTS, np.float16)
-        self.by_slot[_slot(shingles)] = self.factor
+        self.by_slot[_slot(shingles)] = _factors(documents, total)
+
+    @property
+    def factor(self) -> np.ndarray:
+        """The factors below one, by slot."""
+        return self.by_slot[self.by_slot < 1]
 
     def __call__(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return counts * self.by_slot[_slot(keys)].astype(np.float64)
 
 
+def _factors(documents: np.ndarray, total: int) -> np.ndarray:
+    """Inverse document frequencies of what so many documents carry, out of ``total``."""
+    rarity = np.clip(1 - np.log(np.maximum(documents, 1)) / np.log(total + PRIOR_DOCUMENTS), 0, 1)
+    return (LEAST_WEIGHT + (1 - LEAST_WEIGHT) * rarity).astype(np.float16)
+
+
 def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
+def _slot_rows(part: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    """One row for each part of the slots, with its numbers as bytes."""
+    return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array([n.tobytes() for n in numbers], pa.binary())], names=["part", "numbers"])
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents per slot of a task's texts; slot -1 counts all documents."""
+    """Documents per slot of a task's texts; part -1 counts all documents."""
     documents, total = np.zeros(SLOTS, np.int64), 0
     for batch in batches:
         total += batch.num_rows
         for _, _, data, bounds in slices(batch.column(0)):
             documents += np.bincount(_slot(shingles(data, bounds)[0]), minlength=SLOTS)
-    slot = np.flatnonzero(documents)
-    found = pa.RecordBatch.from_arrays([pa.array(np.append(slot, -1)), pa.array(np.append(documents[slot], total))], names=["slot", "n"])
-    for start in range(0, found.num_rows, 1 << 17):
-        yield found.slice(start, 1 << 17)
+    yield _slot_rows([-1], np.array([[total]], "<u4"))
+    rows = documents.astype("<u4").reshape(-1, ROW_SLOTS)
+    part = np.flatnonzero(rows.any(axis=1))
+    for start in range(0, len(part), 64):
+        yield _slot_rows(part[start:start + 64], rows[part[start:start + 64]])
+
+
+def _added_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all tasks' counts of one part."""
+    total = np.zeros(1, "<i8")
+    for batch in batches:
+        for counts in batch.column("numbers"):
+            total = total + np.frombuffer(counts.as_buffer(), "<u4")
+    yield _slot_rows([key[0].as_py()], total[None])
 
 
 def corpus_weights(texts: DataFrame) -> Weights:
-    """Document frequencies of all shingles over all texts. One number per slot
-    comes to the driver, however large the corpus is."""
-    counts = written(texts.mapInArrow(_document_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")), "document-counts").toArrow()
-    slot, n = (counts.column(c).to_numpy() for c in ("slot", "n"))
-    return Weights(slot[slot >= 0].astype(np.uint64), n[slot >= 0], int(n[slot < 0].sum()))
+    """Document frequencies of all shingles over all texts. Two bytes per slot
+    come to the driver, however large the corpus is."""
+    counts = written(texts.mapInArrow(_document_counts, "part int, numbers binary").groupBy("part").applyInArrow(_added_up, "part int, numbers binary"), "document-counts")
+    total = sum(int.from_bytes(r.numbers, "little") for r in counts.where("part < 0").collect())
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _slot_rows(batch.column(0), [_factors(np.frombuffer(n.as_buffer(), "<i8"), total) for n in batch.column(1)])
+
+    weights = Weights(np.zeros(0, np.uint64), np.zeros(0, np.int64), total)
+    for row in counts.where("part >= 0").mapInArrow(weigh, "part int, numbers binary").collect():
+        weights.by_slot[row.part * ROW_SLOTS:(row.part + 1) * ROW_SLOTS] = np.frombuffer(row.numbers, np.float16)
+    return weights
 
 
 def weighted_samples(keys: np.ndarray, weights: np.ndarray, first: np.ndarray, samples: int) -> np.ndarray:

@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from occulake.llm import near_texts
@@ -57,6 +58,15 @@ def test_every_shingle_weighs_less_the_more_documents_carry_it(spark):
     assert found[0] == 1 and abs(found[-1] - near_texts.LEAST_WEIGHT) < 0.01
 
 
+def test_counts_of_many_shingles_take_few_rows():
+    text = " ".join(f"w{i}" for i in range(20_000))
+    batch = pa.RecordBatch.from_arrays([pa.array([text, text, None])], names=["text"])
+    rows = [row for found in near_texts._document_counts(iter([batch])) for row in found.to_pylist()]
+    counted = {row["part"]: np.frombuffer(row["numbers"], "<u4") for row in rows}
+    assert len(rows) == len(counted) <= near_texts.SLOTS // near_texts.ROW_SLOTS + 1
+    assert counted.pop(-1).tolist() == [3] and sum(n.sum() for n in counted.values()) == 2 * 19_996
+
+
 def test_comparisons_of_a_bucket_grow_no_faster_than_its_documents(spark):
     rng = np.random.default_rng(3)
     texts = {k: " ".join(f"w{w}" for w in rng.permutation(400)[:200]) for k in range(900)}  # alike in words, not in shingles
